@@ -18,7 +18,7 @@ from tributary.functions.temporal import effective_at
 from tributary.operators import history
 from tributary.operators.quality import REASON
 from tributary.operators.skew import salted_join
-from tributary.sources.drops import is_blank, is_json_object
+from tributary.sources.drops import is_blank, is_json_object, spread
 
 
 def _long_sum(c: str) -> Column:
@@ -200,7 +200,7 @@ def profile_feed_layer(layer: DataFrame, feed: str) -> DataFrame:
 def corrupt_line_report(lines: DataFrame, feed: str) -> DataFrame:
     blank = is_blank(F.col("line"))
     corrupt = ~blank & ~is_json_object(F.col("line"))
-    return lines.groupBy("file_name").agg(
+    return spread(lines).groupBy("file_name").agg(
         F.min("drop_date").alias("drop_date"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
@@ -215,7 +215,7 @@ def unknown_key_report(lines: DataFrame, contract: FeedContract) -> DataFrame:
     and lines where its value is not null. Only unknown keys are exploded,
     so the cost is proportional to the drift, not to every key."""
     known = F.array(*[F.lit(n) for n in contract.names])
-    objs = lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
+    objs = spread(lines).where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
     unknown = F.array_distinct(F.array_except(F.json_object_keys("line"), known))
     exploded = objs.select("drop_date", "line", F.explode(unknown).alias("key_name"))
     path = F.concat(F.lit("$['"), F.col("key_name"), F.lit("']"))

@@ -51,6 +51,16 @@ def is_json_object(line: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull() & line.rlike(_ENDS_AS_OBJECT)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Use every core for parsing when the scan yields fewer splits than the
+    cluster has cores (a file with one row group is one split). With many
+    input files, as at scale, this is a no-op and adds no shuffle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_lines(
     lines: DataFrame,
     contract: FeedContract,
@@ -63,19 +73,22 @@ def parse_lines(
     ``_corrupt_record``. Blank lines are dropped; nothing else is.
     """
     line = F.col(line_column)
-    parsed = _parse(line, contract.raw_schema(CORRUPT_COLUMN)).alias("__j")
-    corrupt = F.col(f"__j.{CORRUPT_COLUMN}").isNotNull() | ~line.rlike(_ENDS_AS_OBJECT)
-    fields = [
-        F.when(~F.col("__corrupt"), F.col(f"__j.{n}")).alias(n) for n in contract.names
-    ]
+    schema = contract.raw_schema(CORRUPT_COLUMN)
+    # ``inline`` of a one-element array turns the parsed struct into columns
+    # through a Generate node. Filters on derived columns (such as "no
+    # reject reason") cannot be pushed below a Generate, so each line is
+    # parsed exactly once instead of once per referencing expression.
+    parsed = F.inline(F.array(_parse(line, schema)))
+    corrupt = F.col(CORRUPT_COLUMN).isNotNull() | ~F.col("__line").rlike(_ENDS_AS_OBJECT)
+    fields = [F.when(~F.col("__corrupt"), F.col(n)).alias(n) for n in contract.names]
     return (
-        lines.where(~is_blank(line))
-        .select(*keep, line, parsed)
-        .withColumn("__corrupt", F.coalesce(corrupt, F.lit(True)))
+        spread(lines.where(~is_blank(line)))
+        .select(*keep, line.alias("__line"), parsed)
+        .withColumn("__corrupt", F.coalesce(corrupt.cast("boolean"), F.lit(True)))
         .select(
             *keep,
             *fields,
-            F.when(F.col("__corrupt"), line).alias(CORRUPT_COLUMN),
+            F.when(F.col("__corrupt"), F.col("__line")).alias(CORRUPT_COLUMN),
         )
     )
 
