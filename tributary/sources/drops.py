@@ -115,14 +115,21 @@ def stamp_provenance(
 def read_drop_files(
     spark: SparkSession, root: str, snapshots: Iterable[date | str]
 ) -> DataFrame:
-    """Read JSON-lines drop files from ``<root>/<YYYY-MM-DD>/`` folders as a
+    """Read JSON-lines drop files from ``<root>/<YYYY-MM-DD>/`` folders (or
+    ``<root>/drop_date=<YYYY-MM-DD>/``, as the exporter writes them) as a
     lines frame (``file_name``, ``drop_date``, ``line``). ``file_name`` is the
     file's URI."""
+    from tributary.sinks.fs import Fs
+
+    fs = Fs(spark)
     frames = []
     for snap in snapshots:
         d = str(snap)
+        folder = f"{root.rstrip('/')}/{d}"
+        if not fs.exists(folder):
+            folder = f"{root.rstrip('/')}/drop_date={d}"
         frames.append(
-            spark.read.text(f"{root.rstrip('/')}/{d}")
+            spark.read.text(folder)
             .select(
                 F.col("_metadata.file_path").alias("file_name"),
                 F.lit(d).cast("date").alias("drop_date"),
