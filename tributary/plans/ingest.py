@@ -212,8 +212,17 @@ def build_history(
     """The history that folding each deduplicated extract, in date order,
     into ``stored`` produces, without publishing.
 
-    Lineage is cut with a reliable checkpoint (to ``spark.checkpoint.dir``)
-    so the plan stays one merge deep and survives lost executors."""
+    The extracts are computed once and staged as a table partitioned by
+    snapshot under the shared checkpoint folder, so each merge reads only its
+    own partition instead of recomputing every extract. Lineage is cut with a
+    reliable checkpoint (to ``spark.checkpoint.dir``) so the plan stays one
+    merge deep and survives lost executors."""
+    from tributary.session import scratch_root
+
+    spark = extracts.sparkSession
+    staged = f"{scratch_root(spark, 'extracts')}/extracts"
+    extracts.write.mode("overwrite").partitionBy("snapshot_date").parquet(staged)
+    extracts = spark.read.schema(extracts.schema).parquet(staged)
     h = stored
     for i, d in enumerate(_dates(snapshots), start=1):
         incoming = extracts.where(F.col("snapshot_date") == F.lit(d).cast("date"))
