@@ -42,6 +42,7 @@ def candidates(
             stored.select(
                 KEY, *TRACKED, "created_at", "valid_from",
                 F.lit("stored").alias("origin"),
+                F.lit(0).alias("origin_rank"),
                 F.col("valid_to").alias("stored_valid_to"),
             )
         )
@@ -51,6 +52,7 @@ def candidates(
                 KEY, *TRACKED, "created_at",
                 effective_at(F.col("updated_at"), F.col("created_at")).alias("valid_from"),
                 F.lit("incoming").alias("origin"),
+                F.lit(1).alias("origin_rank"),
                 _ts_null().alias("stored_valid_to"),
             )
         )
@@ -68,7 +70,7 @@ def merge_order() -> list[Column]:
     creation."""
     return [
         F.col("valid_from").asc_nulls_first(),
-        F.when(F.col("origin") == "stored", 0).otherwise(1).asc(),
+        F.col("origin_rank").asc(),
         F.col("stored_valid_to").asc_nulls_last(),
         *[F.col(c).asc_nulls_first() for c in TRACKED],
         F.col("created_at").asc_nulls_first(),
