@@ -92,3 +92,7 @@ def test_plays_with_version_keeps_every_play(spark, data_dir):
     assert enriched.select("snapshot_date", "play_id").distinct().count() == enriched.count()
     by_tier = reports.listening_by_plan_tier(enriched)
     assert by_tier.agg(F.sum("plays")).first()[0] == enriched.count()
+    by_country = reports.listening_by_country(enriched)
+    assert by_country.agg(F.sum("plays")).first()[0] == enriched.count()
+    known = enriched.where("country IS NOT NULL").count()
+    assert by_country.where("country IS NOT NULL").agg(F.sum("plays")).first()[0] == known

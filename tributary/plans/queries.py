@@ -412,6 +412,10 @@ def listening_by_plan_tier(spark, folder):
     return reports.listening_by_plan_tier(plays_with_user_version(spark, folder))
 
 
+def listening_by_country(spark, folder):
+    return reports.listening_by_country(plays_with_user_version(spark, folder))
+
+
 def scan_dimension(spark, folder):
     """Publish the stored history into a warehouse, then load it as a merge
     would."""

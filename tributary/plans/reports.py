@@ -372,3 +372,13 @@ def listening_by_plan_tier(enriched: DataFrame) -> DataFrame:
         _long_sum("ms_played").alias("ms_played"),
         F.count_distinct("user_id").alias("listeners"),
     )
+
+
+def listening_by_country(enriched: DataFrame) -> DataFrame:
+    """Daily plays, listening time and listeners by the country each user
+    had when playing (null for plays without a matching version)."""
+    return enriched.groupBy(F.to_date("played_at").alias("event_date"), "country").agg(
+        F.count(F.lit(1)).alias("plays"),
+        _long_sum("ms_played").alias("ms_played"),
+        F.count_distinct("user_id").alias("listeners"),
+    )
