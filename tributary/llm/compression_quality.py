@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are trained, one on good and one on bad labelled
 texts. A text that resembles good text compresses better with the first; the
-difference of both compressed sizes, divided by the size with the good
+difference of both compressed sizes, normalised by the size with the good
 dictionary, is turned into a probability by a logistic curve fitted on texts
 that neither dictionary has seen.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tributary.llm.common import labelled_texts
 
 _LEVEL = 3
+#: Bytes added to the size that divides, so that a few bytes mean little in a short text.
+_STEADY = 200
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ def size_difference(good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompresso
     """Positive when the good dictionary suits the text better."""
     data = text.encode("utf-8", "replace")
     size = len(good.compress(data))
-    return (len(bad.compress(data)) - size) / size
+    return (len(bad.compress(data)) - size) / (size + _STEADY)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -32,7 +32,8 @@ class Rule(NamedTuple):
     high: float | None
 
 
-#: Measures are ratios, so that long texts are judged as short ones are.
+#: Measures are ratios, so that long texts are judged as short ones are. One
+#: stop word is granted to every text: a short one may have none by chance.
 DEFAULT_RULES = (
     Rule("mean_word_chars", 2.0, 16.0),
     Rule("symbols_per_word", None, 0.3),
@@ -101,7 +102,7 @@ def measure_text(text: Column) -> list[dict[str, Column]]:
             "n_repeat_words": covered,
             "mean_word_chars": ratio(F.col("word_chars"), n),
             "symbols_per_word": ratio(F.col("n_symbols"), n),
-            "stop_word_ratio": ratio(F.col("_stops"), n),
+            "stop_word_ratio": ratio(F.col("_stops") + 1, n),
             "dup_line_ratio": ratio(F.col("n_dup_lines"), F.col("n_lines")),
             "bar_word_ratio": ratio(F.col("_bars"), n),
         },
