@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 from itertools import chain
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -27,8 +30,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 400_000
-_CUT = 4_000_000
+_REMEMBERED = 250_000
+_CUT = 2_000_000
 
 
 @dataclass
@@ -36,40 +39,46 @@ class PieceModel:
     ids: dict[str, int]
     scores: dict[str, float]
     bytes_: list[int]  # ids of the pieces that stand for single bytes
-    texts: list[bytes]  # by id
+    texts: np.ndarray  # by id, with one character for each UTF-8 byte
     merges: bool
     unknown: int
+    name: str
+    #: The fragments that stand at the left and right edge of a piece while it is
+    #: merged, each with its rank; lower ranks merge first.
     starts: dict[str, tuple] = field(default_factory=dict)
     ends: dict[str, tuple] = field(default_factory=dict)
-    allowed: dict[tuple[str, str], bool] = field(default_factory=dict)
-
-    def rank(self, piece: str) -> float:
-        """Merges with a lower rank come first."""
-        return -self.scores[piece] if piece in self.scores else float("inf")
-
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` keeps the two apart.
-
-        ``ends`` has the fragments that stand at the right edge of ``left``
-        while it is merged, ``starts`` those at the left edge of ``right``.
-        Fragments grow in the order of their ranks; the two stay apart if at no
-        time the fragments that meet would merge before either grows."""
-        known = self.allowed.get((left, right))
-        if known is None:
-            a, b, i, j = self.ends.get(left, (left,)), self.starts.get(right, (right,)), 0, 0
-            while True:
-                next_a = self.rank(a[i + 1]) if i + 1 < len(a) else float("inf")
-                next_b = self.rank(b[j + 1]) if j + 1 < len(b) else float("inf")
-                across = self.rank(a[i] + b[j])
-                if across < next_a and across <= next_b:
-                    known = False
-                    break
-                if next_a == next_b == float("inf"):
-                    known = True
-                    break
-                i, j = (i + 1, j) if next_a <= next_b else (i, j + 1)
-            self.allowed[left, right] = known
-        return known
+    reach: dict[str, int] = field(default_factory=dict)  # the longest piece that ends in three characters
+
+
+class Neighbours(dict):
+    """Whether merging the text of two pieces keeps the two apart.
+
+    Fragments grow in the order of their ranks; the pieces stay apart if at no
+    time the fragments that meet would merge before either of them grows."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        left, right = pair
+        scores = self._model.scores
+        a = self._model.ends.get(left, ((-inf, left),))
+        b = self._model.starts.get(right, ((-inf, right),))
+        i, j, apart = 0, 0, True
+        while left:
+            next_a = a[i + 1][0] if i + 1 < len(a) else inf
+            next_b = b[j + 1][0] if j + 1 < len(b) else inf
+            across = -scores.get(a[i][1] + b[j][1], -inf)
+            if across < next_a and across <= next_b:
+                apart = False
+                break
+            if next_a == next_b == inf:
+                break
+            i, j = (i + 1, j) if next_a <= next_b else (i, j + 1)
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[pair] = apart
+        return apart
 
 
 def _last_merge(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
@@ -87,7 +96,8 @@ def _last_merge(piece: str, scores: dict[str, float]) -> tuple[str, str] | None:
 def load_pieces(path: str | None = None) -> PieceModel:
     """Read a model file; by default piece_bpe_32k.model in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        proto = model_file.ModelProto.FromString(f.read())
+        content = f.read()
+    proto = model_file.ModelProto.FromString(content)
     norm = proto.normalizer_spec
     if norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.add_dummy_prefix:
         raise ValueError("only models that leave the text as it is and mark its first word are supported")
@@ -102,7 +112,7 @@ def load_pieces(path: str | None = None) -> PieceModel:
     ]
     bytes_ = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]
     unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
-    model = PieceModel({p: i for p, (i, _) in normal.items()}, scores, bytes_, texts, merges, unknown)
+    model = PieceModel({p: i for p, (i, _) in normal.items()}, scores, bytes_, np.array([t.decode("latin-1") for t in texts], object), merges, unknown, sha256(content).hexdigest())
     if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in normal):
         raise ValueError("a piece reaches over the end of a word")
     if merges:
@@ -112,49 +122,60 @@ def load_pieces(path: str | None = None) -> PieceModel:
                 if parts is None:
                     del model.ids[piece]
                     continue
-                model.ends[piece] = (*model.ends.get(parts[1], (parts[1],)), piece)
-                model.starts[piece] = (*model.starts.get(parts[0], (parts[0],)), piece)
+                whole = (-scores[piece], piece)
+                model.ends[piece] = (*model.ends.get(parts[1], ((-inf, parts[1]),)), whole)
+                model.starts[piece] = (*model.starts.get(parts[0], ((-inf, parts[0]),)), whole)
+    for piece in model.ids:
+        if len(piece) > 2:
+            model.reach[piece[-3:]] = max(len(piece), model.reach.get(piece[-3:], 3))
     return model
 
 
-def segment_words(model: PieceModel, words: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-    """Each of the sorted, distinct words with the ids of its pieces.
+def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> Iterator[tuple[str, bytes]]:
+    """Each of the sorted, distinct words with the ids of its pieces, as 32-bit
+    numbers in a row.
 
-    The stack holds, for every prefix of the present word, the score of the
-    best way to it and its last piece. A character that no piece has stands
-    for itself and is written as its UTF-8 bytes."""
-    longest = max(map(len, model.ids), default=1)
-    stack: list[tuple[float, str]] = [(0.0, "")]
-    before = ""
+    Stacks hold, for every prefix of the present word, the last piece of the
+    best way to it and that way's forward score. A character that no piece has
+    stands for itself and is written as its UTF-8 bytes."""
+    ids, merges, score_of, reach = model.ids, model.merges, model.scores.get, model.reach.get
+    lasts, scores, before = [""], [0.0], ""
     for word in words:
-        common = len(os.path.commonprefix((before, word)))
-        del stack[common + 1 :]
+        common = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            common += 1
+        del lasts[common + 1 :], scores[common + 1 :]
         for end in range(common + 1, len(word) + 1):
-            best = None
-            for start in range(max(0, end - longest), end):
-                piece = word[start:end]
-                if piece not in model.ids and end - start > 1:
-                    continue
-                score, last = stack[start]
-                if last and model.merges and not model.may_follow(last, piece):
-                    continue
-                score += model.scores.get(piece, -1e4)
-                if best is None or score > best[0]:
-                    best = (score, piece)
-                if model.merges:
-                    break
-            stack.append(best)
+            longest = reach(word[end - 3 : end], 2) if end > 2 else end
+            starts = range(end - longest if end > longest else 0, end)
+            if merges:  # one way leads to each prefix, so there are no scores to compare
+                for start in starts:
+                    piece = word[start:end]
+                    if (piece in ids or start == end - 1) and allowed[lasts[start], piece]:
+                        break
+                lasts.append(piece)
+                continue
+            top, best = max((scores[i] + score_of(word[i:end], -1e4 if i == end - 1 else -inf), word[i:end]) for i in starts)
+            lasts.append(best)
+            scores.append(top)
         before, at, found = word, len(word), []
         while at:
-            piece = stack[at][1]
-            if piece in model.ids:
-                found.append(model.ids[piece])
-            else:
-                found += [model.bytes_[b] for b in reversed(piece.encode("utf-8", "replace"))] if model.bytes_ else [model.unknown]
+            piece = lasts[at]
             at -= len(piece)
-        yield word, tuple(reversed(found))
+            if piece in ids:
+                found.append(ids[piece])
+            elif model.bytes_:
+                found += [model.bytes_[b] for b in reversed(piece.encode("utf-8", "replace"))]
+            else:
+                found.append(model.unknown)
+        found.reverse()
+        yield word, array("i", found).tobytes()
 
 
+#: What a Python process has found out about neighbours, by model; its later tasks use it too.
+_neighbours: dict[str, Neighbours] = {}
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
 
 
@@ -163,15 +184,16 @@ def encode(model: PieceModel, text: Column) -> Column:
 
     @F.pandas_udf("array<int>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, tuple[int, ...]] = {}
+        known: dict[str, bytes] = {}
+        allowed = _neighbours.setdefault(model.name, Neighbours(model))
 
         def ids(texts: list[str]) -> Iterator[np.ndarray]:
             cut = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
             if len(known) > _REMEMBERED:
                 known.clear()
-            known.update(segment_words(model, sorted(set(chain.from_iterable(cut)) - known.keys())))
+            known.update(segment_words(model, sorted(set(chain.from_iterable(cut)) - known.keys()), allowed))
             for words in cut:
-                yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+                yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
         for batch in batches:
             out, some, size = [], [], 0
@@ -194,7 +216,7 @@ def decode(model: PieceModel, ids: Column) -> Column:
     @F.pandas_udf("string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            texts = (b"".join(map(model.texts.__getitem__, i)).decode("utf-8", "replace") for i in batch)
+            texts = ("".join(model.texts[i].tolist()).encode("latin-1").decode("utf-8", "replace") for i in batch)
             yield pd.Series([t.replace(MARK, " ").removeprefix(" ") for t in texts], dtype=object)
 
     return F.when(ids.isNotNull(), of(F.coalesce(ids, F.array().cast("array<int>"))))
