@@ -21,6 +21,7 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the labels' model finds toxic."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    common.use_text_batches(spark)
     model = toxicity.fit_toxicity(docs, labels)
     scored = toxicity.score_toxicity(model, docs.select(*COLUMNS))
     return scored.where(F.col("toxicity") < TOXIC).select("doc.*")
@@ -30,6 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep one document of each group of near copies, the one with the
     smallest id. Documents without an id are kept, for nothing tells which of
     them to keep; of equal rows one stays."""
+    common.use_text_batches(spark)
     found = simhash.near_duplicates(docs, shingle=4, distance=4)
     first = found.where("doc_id = component").select("doc_id").distinct()
     numbered = docs.select(*COLUMNS).where("doc_id is not null").join(first, "doc_id", "left_semi")
@@ -38,6 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; the documents stay."""
+    common.use_text_batches(spark)
     found = docs.select(*COLUMNS, secrets.find_secrets(F.col("text")).alias("spans"))
     clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
     return clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*COLUMNS)
@@ -52,6 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether they decode to its text."""
+    common.use_text_batches(spark)
     model = pieces.load_pieces()
     ids = docs.select("doc_id", "source", "text", pieces.encode(model, F.col("text")).alias("pieces"))
     decoded = pieces.decode(model, F.col("pieces"))

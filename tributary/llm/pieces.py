@@ -30,8 +30,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 250_000
-_CUT = 2_000_000
+_REMEMBERED = 400_000
+_CUT = 4_000_000
 
 
 @dataclass
@@ -151,10 +151,12 @@ def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> I
             longest = reach(word[end - 3 : end], 2) if end > 2 else end
             starts = range(end - longest if end > longest else 0, end)
             if merges:  # one way leads to each prefix, so there are no scores to compare
-                for start in starts:
+                for start in starts[:-1]:
                     piece = word[start:end]
-                    if (piece in ids or start == end - 1) and allowed[lasts[start], piece]:
+                    if piece in ids and allowed[lasts[start], piece]:
                         break
+                else:
+                    piece = word[end - 1]
                 lasts.append(piece)
                 continue
             top, best = max((scores[i] + score_of(word[i:end], -1e4 if i == end - 1 else -inf), word[i:end]) for i in starts)
@@ -174,8 +176,9 @@ def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> I
         yield word, array("i", found).tobytes()
 
 
-#: What a Python process has found out about neighbours, by model; its later tasks use it too.
-_neighbours: dict[str, Neighbours] = {}
+#: By model, what a Python process has found out and its later tasks use too: the
+#: pieces of words, the words among them that came up again, and neighbours.
+_found: dict[str, tuple[dict[str, bytes], set[str], Neighbours]] = {}
 _WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
 
 
@@ -184,14 +187,17 @@ def encode(model: PieceModel, text: Column) -> Column:
 
     @F.pandas_udf("array<int>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, bytes] = {}
-        allowed = _neighbours.setdefault(model.name, Neighbours(model))
+        known, again, allowed = _found.setdefault(model.name, ({}, set(), Neighbours(model)))
 
         def ids(texts: list[str]) -> Iterator[np.ndarray]:
             cut = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-            if len(known) > _REMEMBERED:
-                known.clear()
-            known.update(segment_words(model, sorted(set(chain.from_iterable(cut)) - known.keys()), allowed))
+            distinct = set(chain.from_iterable(cut))
+            if len(known) > _REMEMBERED:  # forget what was met in one place only
+                for w in known.keys() - again:
+                    del known[w]
+                again.clear()
+            again.update(distinct & known.keys())
+            known.update(segment_words(model, sorted(distinct - known.keys()), allowed))
             for words in cut:
                 yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 

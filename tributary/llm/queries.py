@@ -30,6 +30,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    common.use_text_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
