@@ -113,7 +113,7 @@ def load_pieces(path: str | None = None) -> PieceModel:
     bytes_ = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]
     unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
     model = PieceModel({p: i for p, (i, _) in normal.items()}, scores, bytes_, np.array([t.decode("latin-1") for t in texts], object), merges, unknown, sha256(content).hexdigest())
-    if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in normal):
+    if any(re.search(f"[^{MARK}]{MARK}", p) for p in normal):
         raise ValueError("a piece reaches over the end of a word")
     if merges:
         for piece in sorted(normal, key=len):
@@ -132,16 +132,16 @@ def load_pieces(path: str | None = None) -> PieceModel:
 
 
 def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> Iterator[tuple[str, bytes]]:
-    """Each of the sorted, distinct words with the ids of its pieces, as 32-bit
-    numbers in a row.
+    """Each of the sorted, distinct words, given without their first mark, with
+    the ids of its pieces as 32-bit numbers in a row.
 
     Stacks hold, for every prefix of the present word, the last piece of the
     best way to it and that way's forward score. A character that no piece has
     stands for itself and is written as its UTF-8 bytes."""
     ids, merges, score_of, reach = model.ids, model.merges, model.scores.get, model.reach.get
     lasts, scores, before = [""], [0.0], ""
-    for word in words:
-        common = 0
+    for bare in words:
+        word, common = MARK + bare, 0
         for a, b in zip(before, word):
             if a != b:
                 break
@@ -149,9 +149,9 @@ def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> I
         del lasts[common + 1 :], scores[common + 1 :]
         for end in range(common + 1, len(word) + 1):
             longest = reach(word[end - 3 : end], 2) if end > 2 else end
-            starts = range(end - longest if end > longest else 0, end)
+            first = end - longest if end > longest else 0
             if merges:  # one way leads to each prefix, so there are no scores to compare
-                for start in starts[:-1]:
+                for start in range(first, end - 1):
                     piece = word[start:end]
                     if piece in ids and allowed[lasts[start], piece]:
                         break
@@ -159,7 +159,7 @@ def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> I
                     piece = word[end - 1]
                 lasts.append(piece)
                 continue
-            top, best = max((scores[i] + score_of(word[i:end], -1e4 if i == end - 1 else -inf), word[i:end]) for i in starts)
+            top, best = max((scores[i] + score_of(word[i:end], -1e4 if i == end - 1 else -inf), word[i:end]) for i in range(first, end))
             lasts.append(best)
             scores.append(top)
         before, at, found = word, len(word), []
@@ -173,13 +173,22 @@ def segment_words(model: PieceModel, words: list[str], allowed: Neighbours) -> I
             else:
                 found.append(model.unknown)
         found.reverse()
-        yield word, array("i", found).tobytes()
+        yield bare, array("i", found).tobytes()
 
 
 #: By model, what a Python process has found out and its later tasks use too: the
 #: pieces of words, the words among them that came up again, and neighbours.
 _found: dict[str, tuple[dict[str, bytes], set[str], Neighbours]] = {}
-_WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
+_RUNS = re.compile(f"{MARK}+[^{MARK}]*")
+
+
+def cut_words(text: str) -> list[str]:
+    """The text's marked words, each without its first mark."""
+    if not text:
+        return []
+    if "  " in text or MARK in text or text[-1] == " " or text[0] == " ":
+        return [run[1:] for run in _RUNS.findall(MARK + text.replace(" ", MARK))]
+    return text.split(" ")
 
 
 def encode(model: PieceModel, text: Column) -> Column:
@@ -190,7 +199,7 @@ def encode(model: PieceModel, text: Column) -> Column:
         known, again, allowed = _found.setdefault(model.name, ({}, set(), Neighbours(model)))
 
         def ids(texts: list[str]) -> Iterator[np.ndarray]:
-            cut = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+            cut = [cut_words(t) for t in texts]
             distinct = set(chain.from_iterable(cut))
             if len(known) > _REMEMBERED:  # forget what was met in one place only
                 for w in known.keys() - again:
