@@ -56,10 +56,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether they decode to its text."""
     common.use_text_batches(spark)
-    model = pieces.load_pieces()
-    ids = docs.select("doc_id", "source", "text", pieces.encode(model, F.col("text")).alias("pieces"))
-    decoded = pieces.decode(model, F.col("pieces"))
-    return ids.select("doc_id", "source", "pieces", F.size("pieces").alias("n_pieces"), decoded.eqNullSafe(F.translate("text", pieces.MARK, " ")).alias("decodes"))
+    both = pieces.encode_and_decode(pieces.load_pieces(), F.col("text"))
+    same = F.col("r.decoded").eqNullSafe(F.translate("text", pieces.MARK, " "))
+    done = docs.select("doc_id", "source", "text", both.alias("r"))
+    return done.select("doc_id", "source", "r.pieces", F.size("r.pieces").alias("n_pieces"), same.alias("decodes"))
 
 
 STAGES = [

@@ -24,13 +24,13 @@ from math import inf
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
 _CUT = 4_000_000
 
 
@@ -191,35 +191,49 @@ def cut_words(text: str) -> list[str]:
     return text.split(" ")
 
 
+def _encode(model: PieceModel, texts: list[str]) -> Iterator[np.ndarray]:
+    known, again, allowed = _found.setdefault(model.name, ({}, set(), Neighbours(model)))
+    cut = [cut_words(t) for t in texts]
+    distinct = set(chain.from_iterable(cut))
+    if len(known) > _REMEMBERED:  # forget what was met in one place only
+        for w in known.keys() - again:
+            del known[w]
+        again.clear()
+    again.update(distinct & known.keys())
+    known.update(segment_words(model, sorted(distinct - known.keys()), allowed))
+    for words in cut:
+        yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+
+
+def _encode_all(model: PieceModel, texts: pd.Series) -> list[np.ndarray]:
+    """Cuts a bounded number of characters at a time, and at least one text."""
+    out, some, size = [], [], 0
+    for t in texts:
+        some.append(t)
+        size += len(t)
+        if size > _CUT:
+            out += _encode(model, some)
+            some, size = [], 0
+    return [*out, *_encode(model, some)]
+
+
+def _decode(model: PieceModel, ids: np.ndarray) -> str:
+    text = "".join(model.texts[ids].tolist()).encode("latin-1").decode("utf-8", "replace")
+    return text.replace(MARK, " ").removeprefix(" ")
+
+
+def _share(model: PieceModel):
+    """One copy of the model for each Python process, not for each task."""
+    return SparkSession.active().sparkContext.broadcast(model)
+
+
 def encode(model: PieceModel, text: Column) -> Column:
     """The ids of each text's pieces; none for an empty text, null for null."""
+    shared = _share(model)
 
     @F.pandas_udf("array<int>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, again, allowed = _found.setdefault(model.name, ({}, set(), Neighbours(model)))
-
-        def ids(texts: list[str]) -> Iterator[np.ndarray]:
-            cut = [cut_words(t) for t in texts]
-            distinct = set(chain.from_iterable(cut))
-            if len(known) > _REMEMBERED:  # forget what was met in one place only
-                for w in known.keys() - again:
-                    del known[w]
-                again.clear()
-            again.update(distinct & known.keys())
-            known.update(segment_words(model, sorted(distinct - known.keys()), allowed))
-            for words in cut:
-                yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-
-        for batch in batches:
-            out, some, size = [], [], 0
-            for t in batch:
-                some.append(t)
-                size += len(t)
-                if size > _CUT:
-                    out += ids(some)
-                    some, size = [], 0
-            out += ids(some)
-            yield pd.Series(out, dtype=object)
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series(_encode_all(shared.value, texts), dtype=object)
 
     return F.when(text.isNotNull(), of(F.coalesce(text, F.lit(""))))
 
@@ -227,11 +241,24 @@ def encode(model: PieceModel, text: Column) -> Column:
 def decode(model: PieceModel, ids: Column) -> Column:
     """The text that the pieces make; null for null. Bytes that are not valid
     UTF-8 become replacement characters."""
+    shared = _share(model)
 
     @F.pandas_udf("string")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            texts = ("".join(model.texts[i].tolist()).encode("latin-1").decode("utf-8", "replace") for i in batch)
-            yield pd.Series([t.replace(MARK, " ").removeprefix(" ") for t in texts], dtype=object)
+    def of(rows: pd.Series) -> pd.Series:
+        return pd.Series([_decode(shared.value, i) for i in rows], dtype=object)
 
     return F.when(ids.isNotNull(), of(F.coalesce(ids, F.array().cast("array<int>"))))
+
+
+def encode_and_decode(model: PieceModel, text: Column) -> Column:
+    """A struct of ``pieces``, as ``encode`` gives them, and ``decoded``, the text
+    that they decode to; null for null. One pass in one Python process."""
+    shared = _share(model)
+
+    @F.pandas_udf("pieces array<int>, decoded string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        ids = _encode_all(shared.value, texts)
+        decoded = pd.Series([_decode(shared.value, i) for i in ids], dtype=object)
+        return pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": decoded})
+
+    return F.when(text.isNotNull(), of(F.coalesce(text, F.lit(""))))

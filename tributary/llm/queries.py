@@ -140,6 +140,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and the text they decode to."""
-    model = pieces.load_pieces()
-    ids = _table(spark, folder, "documents").select("doc_id", pieces.encode(model, F.col("text")).alias("pieces"))
-    return ids.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", pieces.decode(model, F.col("pieces")).alias("decoded"))
+    text = pieces.encode_and_decode(pieces.load_pieces(), F.col("text"))
+    done = _table(spark, folder, "documents").select("doc_id", text.alias("r"))
+    return done.select("doc_id", F.size("r.pieces").cast("long").alias("n_pieces"), "r.pieces", "r.decoded")
