@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 _CUT = 4_000_000
 
 
