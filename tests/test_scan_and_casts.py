@@ -88,3 +88,30 @@ def test_scan_has_one_row_per_non_blank_line(spark, data_dir):
     assert rows(scanned.select("file_name", "line_no")) == rows(
         lines.where(~F.col("line").rlike(r"^\s*$")).select("file_name", "line_no")
     )
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    # Damaged lines made up for the test.
+    bad = ['{"play_id":"1"}{"play_id":"2"}', '{"play_id":"1"} junk}', "{'play_id':'1'}", '{"play_id":NaN}',
+           '{"play_id":"1"},{"play_id":"2"}', '{"play_id":"1"}] [', "null", '"text"', '{"play_id":"1"},']
+    good = ['{"play_id":"1"}', ' {"play_id":"1"} ', '{"play_id":"1","other":{"a":[1,"]"]}}']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(bad + good)], "line_no int, line string")
+    out = {r.line_no: r for r in parse_lines(df, PLAYS, keep=["line_no"]).collect()}
+    for i, x in enumerate(bad):
+        assert (out[i].play_id, out[i]._corrupt_record) == (None, x)
+    for i in range(len(bad), len(bad + good)):
+        assert (out[i].play_id, out[i]._corrupt_record) == ("1", None)
+    flags = [r[0] for r in df.orderBy("line_no").select(is_json_object(F.col("line"))).collect()]
+    assert flags == [False] * len(bad) + [True] * len(good)
+
+
+def test_numbers_keep_their_text(spark):
+    line = '{"play_id":1.10,"user_id":183.4e3,"content_id":-0,"ms_played":"1.10","device_id":true}'
+    row = parse_lines(spark.createDataFrame([(line,)], "line string"), PLAYS, keep=[]).first()
+    assert (row.play_id, row.user_id, row.content_id, row.ms_played, row.device_id) == ("1.10", "183.4e3", "-0", "1.10", "true")
+
+
+def test_timestamps_outside_the_form_are_invalid(spark):
+    bad = ["12026-03-01", "-2026-01-01", "2026-03-01 10", "\x0112:00", "12:00", "T12:00", "2026-03-01T"]
+    df = spark.createDataFrame([(v,) for v in bad], "v string")
+    assert [r[0] for r in df.select(to_timestamp(F.col("v"))).collect()] == [None] * len(bad)

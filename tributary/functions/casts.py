@@ -5,9 +5,10 @@ job. Two rules are tightened beyond Spark's own cast:
 
 * an integer must be an optional sign and decimal digits after trimming
   white space (Spark already rejects ``1.0``, ``1e3`` and overflow);
-* a timestamp must start with a date: Spark accepts a bare time of day such
-  as ``12:00:00`` and stamps it with today's date, which would make a re-run
-  differ from the first run, so such text is treated as invalid.
+* a timestamp must be a date of four-digit year, optionally with a time of
+  hours and minutes at least. Spark also accepts other years, an hour alone,
+  and a bare time of day, which it stamps with today's date, so that a re-run
+  would differ from the first run; such text is treated as invalid.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text whose first token is a time of day (``12:00``, ``T12:00``) rather than a date.
-_BARE_TIME = r"^\s*(T|[0-9]+:)"
+_DATE_TIME = (
+    r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}"
+    r"([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{0,6})?)?\s*([A-Za-z+-][A-Za-z0-9_/:+-]*)?)?)?)?$"
+)
 
 
 def to_long(c: Column) -> Column:
@@ -29,9 +32,8 @@ def to_int(c: Column) -> Column:
 
 def to_timestamp(c: Column) -> Column:
     """Lenient SQL date-time text to a UTC timestamp (session zone must be UTC)."""
-    return F.when(c.rlike(_BARE_TIME), F.lit(None).cast("timestamp")).otherwise(
-        c.try_cast("timestamp")
-    )
+    text = F.trim(c)
+    return F.when(text.rlike(_DATE_TIME), text.try_cast("timestamp"))
 
 
 def cast_as(c: Column, dtype: str) -> Column:

@@ -20,6 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import use_utc
 from tributary.contract import PLAYS, USERS, FeedContract
 from tributary.functions.temporal import event_date, midnight
 from tributary.operators import history
@@ -124,6 +125,7 @@ def ingest_events(
     Silver and quarantine partitions of the snapshots are replaced whole,
     and cleared when they get no rows, so a re-run adds nothing and a
     corrected drop leaves no stale rows."""
+    use_utc(spark)
     s = check_stage(stage)
     dates = _dates(snapshots)
     if s in ("all", "bronze"):
@@ -168,6 +170,7 @@ def ingest_dimension(
     All extracts are landed in one write; then each is merged and the whole
     history republished through staging, so a failure at any point leaves a
     readable table and a retry loses nothing."""
+    use_utc(spark)
     s = check_stage(stage)
     dates = _dates(snapshots)
     if s in ("all", "bronze"):

@@ -18,7 +18,7 @@ from tributary.functions.temporal import effective_at
 from tributary.operators import history
 from tributary.operators.quality import REASON
 from tributary.operators.skew import salted_join
-from tributary.sources.drops import is_blank, is_json_object, spread
+from tributary.sources.drops import is_blank, is_json_object
 
 
 def _long_sum(c: str) -> Column:
@@ -198,9 +198,14 @@ def profile_feed_layer(layer: DataFrame, feed: str) -> DataFrame:
 
 
 def corrupt_line_report(lines: DataFrame, feed: str) -> DataFrame:
-    blank = is_blank(F.col("line"))
-    corrupt = ~blank & ~is_json_object(F.col("line"))
-    return spread(lines).groupBy("file_name").agg(
+    blank, corrupt = F.col("blank"), F.col("corrupt")
+    # Through ``inline`` each line is parsed once, however often the flags are used.
+    flags = F.struct(
+        is_blank(F.col("line")).alias("blank"),
+        (~is_blank(F.col("line")) & ~is_json_object(F.col("line"))).alias("corrupt"),
+    )
+    flagged = lines.select("file_name", "drop_date", "line_no", F.inline(F.array(flags)))
+    return flagged.groupBy("file_name").agg(
         F.min("drop_date").alias("drop_date"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
@@ -215,11 +220,13 @@ def unknown_key_report(lines: DataFrame, contract: FeedContract) -> DataFrame:
     and lines where its value is not null. Only unknown keys are exploded,
     so the cost is proportional to the drift, not to every key."""
     known = F.array(*[F.lit(n) for n in contract.names])
-    objs = spread(lines).where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
-    unknown = F.array_distinct(F.array_except(F.json_object_keys("line"), known))
-    exploded = objs.select("drop_date", "line", F.explode(unknown).alias("key_name"))
-    path = F.concat(F.lit("$['"), F.col("key_name"), F.lit("']"))
-    value = F.call_function("get_json_object", F.col("line"), path)
+    objs = lines.where(~is_blank(F.col("line")) & is_json_object(F.col("line")))
+    entries = F.from_json("line", "map<string,string>")
+    unknown = F.array_distinct(F.array_except(F.map_keys("entries"), known))
+    exploded = objs.select("drop_date", F.inline(F.array(F.struct(entries.alias("entries"))))).select(
+        "drop_date", "entries", F.explode(unknown).alias("key_name")
+    )
+    value = F.try_element_at("entries", F.col("key_name"))
     return exploded.groupBy("drop_date", "key_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(value.isNotNull()).alias("non_null_lines"),

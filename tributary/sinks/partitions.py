@@ -41,7 +41,8 @@ def overwrite_partitions(
     targets = sorted({str(t) for t in targets})
     before = {t: fs.list_names(partition_dir(path, partition_by, t)) for t in targets}
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)  # few files for each partition, and large partitions split
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

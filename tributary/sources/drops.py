@@ -17,6 +17,7 @@ tests and production share one parser.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -27,38 +28,40 @@ from pyspark.sql import types as T
 from tributary.contract import CORRUPT_COLUMN, FeedContract
 
 _BLANK = r"^\s*$"
-# A complete object ends in a closing brace; the parser itself ignores text
-# after the first object, so this catches trailing garbage.
-_ENDS_AS_OBJECT = r"\}\s*$"
+# A second element behind the line tells whether the parser reached the line's end.
+_END = "__end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What Spark makes of JSON numbers whose text it may have changed: 1.10, 2e3 or -0.
+_REWRITTEN = r"^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)$"
 
 
 def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
-def _parse(line: Column, schema: T.StructType) -> Column:
-    return F.from_json(
-        line,
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+def _parse(line: Column, names: Iterable[str] = ()) -> Column:
+    """The line as the first of two array elements. The array has exactly two
+    only if the line is one JSON value, with nothing before or after it."""
+    fields = [T.StructField(n, T.StringType()) for n in (*names, _END)]
+    text = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":"1"}}]'))
+    return F.from_json(text, T.ArrayType(T.StructType(fields)), _STRICT)
+
+
+def _is_object(parsed: Column) -> Column:
+    ends = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[_END] == "1")
+    return F.coalesce(ends, F.lit(False))
 
 
 def is_json_object(line: Column) -> Column:
     """True when the line is exactly one valid JSON object."""
-    schema = T.StructType([T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = _parse(line, schema)
-    return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull() & line.rlike(_ENDS_AS_OBJECT)
+    return F.exists(F.array(_parse(line)), _is_object)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Use every core for parsing when the scan yields fewer splits than the
-    cluster has cores (a file with one row group is one split). With many
-    input files, as at scale, this is a no-op and adds no shuffle."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+def _as_written(value: Column, name: str, line: Column) -> Column:
+    """The field's text; for a number, as the line writes it."""
+    number = F.regexp_extract(line, rf'"{re.escape(name)}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
+    same = number.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(_REWRITTEN) & same, number).otherwise(value)
 
 
 def parse_lines(
@@ -73,22 +76,21 @@ def parse_lines(
     ``_corrupt_record``. Blank lines are dropped; nothing else is.
     """
     line = F.col(line_column)
-    schema = contract.raw_schema(CORRUPT_COLUMN)
-    # ``inline`` of a one-element array turns the parsed struct into columns
+    # ``inline`` of a one-element array turns the parsed line into a column
     # through a Generate node. Filters on derived columns (such as "no
     # reject reason") cannot be pushed below a Generate, so each line is
     # parsed exactly once instead of once per referencing expression.
-    parsed = F.inline(F.array(_parse(line, schema)))
-    corrupt = F.col(CORRUPT_COLUMN).isNotNull() | ~F.col("__line").rlike(_ENDS_AS_OBJECT)
-    fields = [F.when(~F.col("__corrupt"), F.col(n)).alias(n) for n in contract.names]
+    parsed = F.inline(F.array(F.struct(_parse(line, contract.names).alias("__parsed"))))
+    first = F.get("__parsed", F.lit(0))
+    fields = [F.when(F.col("__valid"), _as_written(first[n], n, F.col("__line"))).alias(n) for n in contract.names]
     return (
-        spread(lines.where(~is_blank(line)))
+        lines.where(~is_blank(line))
         .select(*keep, line.alias("__line"), parsed)
-        .withColumn("__corrupt", F.coalesce(corrupt.cast("boolean"), F.lit(True)))
+        .withColumn("__valid", _is_object(F.col("__parsed")))
         .select(
             *keep,
             *fields,
-            F.when(F.col("__corrupt"), F.col("__line")).alias(CORRUPT_COLUMN),
+            F.when(~F.col("__valid"), F.col("__line")).alias(CORRUPT_COLUMN),
         )
     )
 
