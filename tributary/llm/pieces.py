@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _CUT = 4_000_000
 
 
@@ -199,8 +199,9 @@ def _encode(model: PieceModel, texts: list[str]) -> Iterator[np.ndarray]:
         for w in known.keys() - again:
             del known[w]
         again.clear()
-    again.update(distinct & known.keys())
-    known.update(segment_words(model, sorted(distinct - known.keys()), allowed))
+    new = sorted(w for w in distinct if w not in known)
+    again.update(distinct.difference(new))
+    known.update(segment_words(model, new, allowed))
     for words in cut:
         yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
