@@ -164,16 +164,11 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with every span, and spans that overlap as one, replaced by
     ``mark``; unchanged (null included) where there is none."""
 
-    @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for t, cuts in zip(texts, found):
-            parts, at = [], 0
-            for s in cuts:
-                if s["end"] > at:
-                    parts += [t[at : s["start"]], mark] if s["start"] >= at else []
-                    at = s["end"]
-            out.append("".join([*parts, t[at:]]))
-        return pd.Series(out, dtype=object)
-
-    return F.when(F.size(spans) > 0, replace(F.coalesce(text, F.lit("")), spans)).otherwise(text)
+    def cut(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        out = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"])
+        return F.struct(out.alias("out"), F.greatest(span["end"], done["at"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
