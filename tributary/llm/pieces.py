@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import chain
 from math import inf
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
 #: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 300_000
-_CUT = 4_000_000
+_REMEMBERED = 250_000
+_CUT = 2_000_000
 
 
 @dataclass
@@ -77,7 +78,7 @@ class Neighbours(dict):
             i, j = (i + 1, j) if next_a <= next_b else (i, j + 1)
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[pair] = apart
+        self[intern(left), intern(right)] = apart  # one copy of each piece's text
         return apart
 
 
