@@ -1,6 +1,7 @@
 """Type-2 history: gate, merge, repair, rebuild and the audit."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -66,6 +67,31 @@ def test_repair_fixes_damage_and_is_idempotent(spark):
     assert fixed.count() == 4
 
 
+def test_one_pass_equals_a_merge_for_each_day(spark):
+    """Users drawn from few states, with ties in time, gaps between extracts
+    and damaged stored versions."""
+    draw = random.Random(11)
+    days = [dt.date(2026, 3, d) for d in range(1, 7)]
+    seen = [
+        (u, draw.choice("ab"), "PL", draw.choice(["free", "paid", None]), T0, draw.choice([None, day(20), day(21), day(22)]), d)
+        for u in range(40) for d in days if draw.random() < 0.7
+    ]
+    old = [
+        (u, draw.choice("ab"), "PL", draw.choice(["free", "paid"]), T0, draw.choice([T0, day(20), day(21)]),
+         draw.choice([None, day(21), day(22)]), draw.random() < 0.5)
+        for u in range(30) for _ in range(draw.randrange(4))
+    ]
+    extracts = _extract(spark, seen).checkpoint()
+    stored = spark.createDataFrame(old + old[:9], VERSION_SCHEMA).checkpoint()
+    for start in (stored, None):
+        step = start
+        for d in days:
+            step = history.merge(extracts.where(F.col("snapshot_date") == F.lit(d)), step).checkpoint()
+        folded = history.fold(start, extracts, [str(d) for d in days])
+        assert rows(folded) == rows(step)
+        assert all(r.ok for r in audit_history(folded).collect())
+
+
 def test_revalidate_keeps_every_row(spark):
     stored = spark.createDataFrame(
         [(1, "a", "PL", "free", T0, day(1), None, True), (1, "a", "PL", "free", T0, day(1), None, True)],

@@ -1,4 +1,4 @@
-"""Physical plan checks: pruning, map-side top-1, one exchange per merge,
+"""Physical plan checks: pruning, map-side top-1, one exchange per history,
 and no Python evaluation in the hot path."""
 
 from tributary.contract import PLAYS
@@ -26,15 +26,13 @@ def test_dedup_limits_rows_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_merge_shuffles_once(spark, data_dir):
+def test_history_of_all_extracts_takes_one_shuffle_by_user(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    merged = history.merge(Q.users_extracts(spark, folder).where("snapshot_date = DATE'2026-03-01'"),
-                           Q.user_versions(spark, folder))
-    plan = _plan(merged)
-    # One repartition by user_id serves the replay check, gate and validity
-    # windows, and the gate and validity windows share one sort.
+    extracts = Q.users_extracts(spark, folder)
+    plan = _plan(history.fold(Q.user_versions(spark, folder), extracts, Q.drop_dates(Q.user_lines(spark, folder))))
+    # The deduplication before it shuffles by snapshot and user.
     assert plan.count("Exchange hashpartitioning(user_id") == 1
-    assert plan.count("Sort [user_id") == 2
+    assert "Join" not in plan
 
 
 def test_no_python_evaluation(spark, data_dir):

@@ -1,91 +1,92 @@
-"""Rules, reasons, the split and deduplication."""
+"""Rules, reasons, the split, and which of a key's rows stays."""
 
 import datetime as dt
+import itertools
+import random
+
+import pytest
 
 from tests.conftest import rows
 from tributary.contract import PLAYS, USERS
 from tributary.operators.dedup import dedup_latest
 from tributary.operators.quality import split_valid, tag_rejects
 
-BRONZE_PLAYS = (
-    "play_id string, user_id string, content_id string, device_id string, played_at string, "
-    "created_at string, updated_at string, ms_played string, snapshot_date date"
-)
-D1 = dt.date(2026, 3, 1)
-
-
-def _play(play_id="1000", user_id="1", ms="200000", created="2026-03-01T00:00:00", played="2026-03-01T00:00:00",
-          content="1", device="1", updated=None):
-    return (play_id, user_id, content, device, played, created, updated, ms, D1)
-
-
-def test_first_failing_rule_wins(spark):
-    df = spark.createDataFrame(
-        [
-            _play(user_id=None),
-            _play(ms="NaN"),
-            _play(ms="-5000"),
-            _play(ms="-0"),
-            _play(user_id="", ms="-1"),  # breaks two rules: the first is reported
-            _play(played="12:00:00"),
-            _play(),
-        ],
-        BRONZE_PLAYS,
-    )
-    got = [r["reject_reason"] for r in tag_rejects(df, PLAYS).collect()]
-    assert got == [
-        "invalid required field: user_id",
-        "unparseable ms_played",
-        "ms_played out of range",
-        None,
-        "invalid required field: user_id",
-        "invalid required field: played_at",
-        None,
+APRIL = dt.date(2026, 4, 2)
+NOON = dt.datetime(2026, 4, 2, 12)
+# One readable value for each type of contract field.
+TEXT = {"bigint": "41", "int": "6", "timestamp": "2026-04-02 12:00:00", "string": "x"}
+
+
+def bronze(spark, contract, changes):
+    """Raw rows that pass every rule but for the given changes, numbered."""
+    good = {f.name: TEXT[f.dtype] for f in contract.fields}
+    schema = ", ".join(f"{name} string" for name in contract.names) + ", n int, snapshot_date date"
+    return spark.createDataFrame([(*(good | c).values(), n, APRIL) for n, c in enumerate(changes)], schema)
+
+
+def reasons(spark, contract, changes):
+    return [r.reject_reason for r in tag_rejects(bronze(spark, contract, changes), contract).orderBy("n").collect()]
+
+
+@pytest.mark.parametrize("contract", [PLAYS, USERS], ids=lambda c: c.name)
+def test_the_first_missing_field_in_contract_order_is_named(spark, contract):
+    required = [f.name for f in contract.fields if f.required]
+    from_here_on = [dict.fromkeys(required[i:]) for i in range(len(required))]
+    assert reasons(spark, contract, from_here_on) == [f"invalid required field: {name}" for name in required]
+    optional = [f.name for f in contract.fields if not f.required and f.name != "ms_played"]
+    assert reasons(spark, contract, [dict.fromkeys(optional)]) == [None]
+
+
+def test_listening_time_must_be_an_integer_from_zero(spark):
+    verdicts = {
+        "0": None,
+        "2147483647": None,
+        "2147483648": "unparseable ms_played",
+        "": "unparseable ms_played",
+        "1e3": "unparseable ms_played",
+        None: "unparseable ms_played",
+        "-1": "ms_played out of range",
+    }
+    assert reasons(spark, PLAYS, [{"ms_played": text} for text in verdicts]) == list(verdicts.values())
+
+
+def test_an_empty_text_is_a_value_but_an_empty_number_is_not(spark):
+    assert reasons(spark, USERS, [{"email": ""}, {"user_id": ""}]) == [None, "invalid required field: user_id"]
+
+
+def test_clean_rows_are_typed_and_rejects_keep_their_text(spark):
+    clean, rejects = split_valid(bronze(spark, PLAYS, [{}, {"device_id": "tablet"}, {}]), PLAYS)
+    assert [(r.play_id, r.played_at) for r in clean.collect()] == [(41, NOON)] * 2
+    assert [(r.device_id, r.reject_reason) for r in rejects.collect()] == [("tablet", "invalid required field: device_id")]
+
+
+def test_the_winner_is_the_first_by_the_whole_order(spark):
+    """Rows drawn from few values tie on many columns; plain sorting says which
+    row of each play and snapshot comes first."""
+    draw = random.Random(5)
+    late = NOON + dt.timedelta(hours=1)
+    data = [
+        (draw.randrange(6), draw.randrange(2), draw.randrange(2), draw.randrange(2), draw.choice([NOON, late]),
+         draw.choice([NOON, late]), draw.choice([None, NOON, late]), draw.randrange(2), APRIL + dt.timedelta(draw.randrange(2)))
+        for _ in range(400)
     ]
 
+    def place(r):
+        _, user, content, device, played, created, updated, ms, _ = r
+        return -created.timestamp(), -ms, played, content, device, user, updated is not None, updated or NOON
+
+    def group(r):
+        return r[0], r[-1]
+
+    expected = [min(g, key=place) for _, g in itertools.groupby(sorted(data, key=group), key=group)]
+    schema = ", ".join(f"{f.name} {f.dtype}" for f in PLAYS.fields) + ", snapshot_date date"
+    for parts in (1, 5):
+        kept = dedup_latest(spark.createDataFrame(data, schema).repartition(parts), PLAYS)
+        assert rows(kept.select(*PLAYS.names, "snapshot_date")) == rows(spark.createDataFrame(expected, schema))
+
 
-def test_split_sends_each_row_to_one_side(spark):
-    df = spark.createDataFrame([_play(), _play(), _play(user_id=None), _play(ms="x")], BRONZE_PLAYS)
-    clean, rejects = split_valid(df, PLAYS)
-    assert clean.count() == 2 and rejects.count() == 2
-    assert rejects.columns[-2:] == ["reject_reason", "snapshot_date"]
-    assert clean.schema["play_id"].dataType.simpleString() == "bigint"
-
-
-def test_dedup_keeps_latest_then_longest_in_any_order(spark):
-    a = _play(ms="120000")
-    b = _play(ms="200000")
-    c = _play(ms="100000", created="2026-03-01T00:00:01")
-    for order in ([a, b], [b, a]):
-        clean, _ = split_valid(spark.createDataFrame(order, BRONZE_PLAYS), PLAYS)
-        assert [r["ms_played"] for r in dedup_latest(clean, PLAYS).collect()] == [200000]
-    clean, _ = split_valid(spark.createDataFrame([a, b, c], BRONZE_PLAYS), PLAYS)
-    assert [r["ms_played"] for r in dedup_latest(clean, PLAYS).collect()] == [100000]
-
-
-def test_dedup_is_per_snapshot_and_independent_of_partitioning(spark):
-    d2 = dt.date(2026, 3, 2)
-    data = [_play(ms=str(m)) for m in range(100, 110)] + [_play()[:-1] + (d2,)]
-    base = None
-    for parts in (1, 3, 7):
-        df = spark.createDataFrame(data, BRONZE_PLAYS).repartition(parts)
-        clean, _ = split_valid(df, PLAYS)
-        got = rows(dedup_latest(clean, PLAYS))
-        assert len(got) == 2
-        base = base or got
-        assert got == base
-
-
-def test_users_dedup_prefers_updated_state(spark):
-    schema = "user_id string, email string, country string, plan_tier string, created_at string, updated_at string, snapshot_date date"
-    df = spark.createDataFrame(
-        [
-            ("1", "a@example.com", "PL", "free", "2026-01-10T08:00:00", None, D1),
-            ("1", "a@example.com", "PL", "premium", "2026-01-10T08:00:00", "2026-02-01T00:00:00", D1),
-            ("2", None, "PL", "free", "2026-01-10T08:00:00", None, D1),
-        ],
-        schema,
-    )
-    clean, rejects = split_valid(df, USERS)
-    assert [r["reject_reason"] for r in rejects.collect()] == ["invalid required field: email"]
-    assert [r["plan_tier"] for r in dedup_latest(clean, USERS).collect()] == ["premium"]
+def test_a_user_keeps_the_state_that_took_effect_last(spark):
+    older, newer = NOON - dt.timedelta(days=9), NOON - dt.timedelta(days=2)
+    schema = ", ".join(f"{f.name} {f.dtype}" for f in USERS.fields) + ", snapshot_date date"
+    states = [(3, "z", "FR", "family", older, newer, APRIL), (3, "a", "FR", "free", older, None, APRIL)]
+    assert [r.plan_tier for r in dedup_latest(spark.createDataFrame(states, schema), USERS).collect()] == ["family"]

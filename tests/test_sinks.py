@@ -1,6 +1,7 @@
 """Partition replacement, staged publishing and recovery."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -57,6 +58,20 @@ def test_crash_at_any_publish_step_loses_nothing(spark, scratch, step):
     assert [r.plan_tier for r in scan_dimension(spark, path).collect()] == ["family"]
 
 
+def test_the_latest_of_several_backups_is_restored(spark, scratch):
+    """Whatever the folders' times: the older backup is touched last."""
+    path = f"{scratch}/users"
+    publish_table(_history(spark, "free"), path)
+    for plan in ("premium", "family"):
+        with pytest.raises(InjectedFault):
+            publish_table(_history(spark, plan), path, fail_after="swapped")
+    first, second = sorted(p for p in os.listdir(scratch) if "backup" in p)
+    os.utime(f"{scratch}/{second}", (1, 1))
+    os.rename(path, f"{scratch}/lost")
+    assert [r.plan_tier for r in scan_dimension(spark, path).collect()] == ["premium"]
+    assert os.path.exists(f"{scratch}/{first}")
+
+
 def test_absent_is_first_load_and_unreadable_raises(spark, scratch):
     assert scan_dimension(spark, f"{scratch}/none") is None
     Fs(spark).mkdirs(f"{scratch}/broken")

@@ -1,16 +1,23 @@
 """Type-2 slowly changing dimension operators.
 
 A history is one row per version: the tracked attributes, ``created_at``,
-``valid_from``, ``valid_to`` (null while open) and ``is_current``. All
-operators are a union plus windows partitioned by the entity key, so the
-dimension is shuffled once per operation and no join is needed.
+``valid_from``, ``valid_to`` (null while open) and ``is_current``.
 
-Ordering is total wherever the result depends on it, so the same inputs
-always give the same versions.
+Every operator gathers a user's few versions and extract rows in one array,
+with one shuffle, and works on it with built-in array functions. A user has
+at most one row per extract and one version per change, and equal versions
+are gathered once, so the arrays stay short whatever the number of users.
+
+Arrays are sorted by a total order wherever the result depends on it, so the
+same inputs always give the same versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +29,10 @@ TRACKED = USERS.tracked
 # A version is identified by these columns; an incoming row equal to a
 # stored version on all of them is a replay.
 IDENTITY = (KEY, *TRACKED, "created_at", "valid_from")
-def _ts_null() -> Column:
-    return F.lit(None).cast("timestamp")
 
 
-def _versions(df: DataFrame) -> DataFrame:
-    return df.select(*VERSION_COLUMNS)
+def _ts_null() -> Column:
+    return F.lit(None).cast("timestamp")
 
 
 def candidates(
@@ -64,98 +69,118 @@ def candidates(
     return out
 
 
-def merge_order() -> list[Column]:
-    """Version order for a merge: start time; on a tie stored before
-    incoming, then by stored end (open last), then attributes, then
-    creation."""
-    return [
-        F.col("valid_from").asc_nulls_first(),
-        F.col("origin_rank").asc(),
-        F.col("stored_valid_to").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in TRACKED],
-        F.col("created_at").asc_nulls_first(),
-    ]
+def _entry(valid_from: Column, valid_to: Column, rank: Column, row: Callable[[str], Column] = F.col) -> Column:
+    """One element of a user's array. Its fields stand in sorting order:
+    start; ``rank`` on a tie; then the stored end, open last; then the
+    attributes and the creation time. Nulls come first."""
+    return F.struct(
+        valid_from.alias("valid_from"),
+        rank.cast("int").alias("rank"),
+        valid_to.isNull().alias("open"),
+        valid_to.alias("valid_to"),
+        *[row(c).alias(c) for c in (*TRACKED, "created_at")],
+    )
 
 
-def drop_replays(cands: DataFrame) -> DataFrame:
-    """Remove incoming rows identical to a stored version.
+def _stored_entry() -> Column:
+    return _entry(F.col("valid_from"), F.col("valid_to"), F.lit(0))
 
-    The window is partitioned by the version identity, which includes the
-    key, so after ``repartition(key)`` it needs no shuffle of its own and
-    shares the exchange with the gate and validity windows that follow.
-    """
-    same = Window.partitionBy(*IDENTITY)
-    has_stored = F.max(F.when(F.col("origin") == "stored", 1).otherwise(0)).over(same)
-    return (
-        cands.withColumn("__has_stored", has_stored)
-        .where(~((F.col("origin") == "incoming") & (F.col("__has_stored") == 1)))
-        .drop("__has_stored")
-    )
 
+def _incoming_entry(rank: Column) -> Column:
+    return _entry(effective_at(F.col("updated_at"), F.col("created_at")), _ts_null(), rank)
 
-def change_gate(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Per key keep the first row and each row whose tracked attributes
-    differ from the preceding row's (null equals null): A, A, B, A gives
-    A, B, A."""
-    w = Window.partitionBy(KEY).orderBy(*order)
-    state = F.struct(*[F.col(c) for c in TRACKED])
-    return (
-        rows.withColumn("__prev_state", F.lag(state).over(w))
-        .where(~F.col("__prev_state").eqNullSafe(state))
-        .drop("__prev_state")
+
+def _with_instants(stored: DataFrame) -> DataFrame:
+    """Stored times as instants, like those of extracts; tables written
+    elsewhere may hold them without a zone."""
+    return stored.withColumns({c: F.col(c).cast("timestamp") for c in ("created_at", "valid_from", "valid_to")})
+
+
+def _equal(a: Column, b: Column, names: Iterable[str]) -> Column:
+    return reduce(and_, [a[n].eqNullSafe(b[n]) for n in names])
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _changes(entries: Column) -> Column:
+    """In order, the first entry and each whose tracked attributes differ from
+    those before it (null equals null): A, A, B, A gives A, B, A."""
+    return _with(
+        F.sort_array(entries),
+        lambda e: F.filter(e, lambda v, i: (i == 0) | ~_equal(v, F.get(e, i - 1), TRACKED)),
     )
 
 
-def close_versions(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Each version ends where the next begins; the last is open and current."""
-    w = Window.partitionBy(KEY).orderBy(*order)
-    valid_to = F.lead("valid_from").over(w)
-    return rows.withColumn("valid_to", valid_to).withColumn(
-        "is_current", F.col("valid_to").isNull()
+def _chained(entries: Column) -> Column:
+    """Sorted entries as stored versions, each valid until the next starts."""
+    return _with(
+        entries,
+        lambda e: F.transform(
+            e, lambda v, i: _entry(v["valid_from"], F.get(e, i + 1)["valid_from"], F.lit(0), v.getItem)
+        ),
     )
 
 
-def merge(incoming: DataFrame | None, stored: DataFrame | None) -> DataFrame:
-    """Fold one deduplicated extract into stored history, or start one.
+def _as_rows(by_user: DataFrame, entries: Column) -> DataFrame:
+    """One row per version from a frame with one array per user."""
+    return by_user.select(KEY, F.explode(entries).alias("v")).select(
+        KEY, "v.*", F.col("v.open").alias("is_current")
+    ).select(*VERSION_COLUMNS)
 
-    Replays add nothing, unchanged observations open nothing, and damaged
-    stored rows (repeats, two open versions, gaps) are repaired because
-    validity is recomputed for every version.
-    """
-    cands = candidates(incoming, stored).repartition(KEY)
-    if stored is not None and incoming is not None:
-        cands = drop_replays(cands)
-    order = merge_order()
-    return _versions(close_versions(change_gate(cands, order), order))
 
+def fold(stored: DataFrame | None, extracts: DataFrame, days: Iterable[str]) -> DataFrame:
+    """Fold deduplicated extracts into stored history, day by day in the
+    given order, or start a history when ``stored`` is None.
 
-def first_load(incoming: DataFrame) -> DataFrame:
-    return merge(incoming, None)
+    Rows of ``extracts`` belong to the day in their ``snapshot_date``. In each
+    step replays add nothing, unchanged observations open nothing, and damaged
+    stored rows (repeats, two open versions, gaps) are repaired because every
+    version's end is set anew. All days take one shuffle together."""
+    day = F.col("snapshot_date")
+    rows = extracts.select(KEY, F.struct(day.alias("day"), _incoming_entry(F.lit(1)).alias("entry")).alias("new"))
+    if stored is not None:
+        rows = rows.unionByName(_with_instants(stored).select(KEY, _stored_entry().alias("old")), allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("old", F.lit(None).cast(rows.schema["new"].dataType["entry"].dataType))
+    by_user = rows.groupBy(KEY).agg(F.collect_set("old").alias("old"), F.collect_set("new").alias("new"))
+
+    def add_day(versions: Column, when: Column) -> Column:
+        unseen = F.filter(
+            "new",
+            lambda n: (n["day"] == when)
+            & ~F.exists(versions, lambda v: _equal(v, n["entry"], [c for c in IDENTITY if c != KEY])),
+        )
+        return _chained(_changes(F.concat(versions, F.transform(unseen, lambda n: n["entry"]))))
 
+    steps = F.array(*[F.lit(d).cast("date") for d in days])
+    return _as_rows(by_user, F.aggregate(steps, F.col("old"), add_day))
 
-def stored_order() -> list[Column]:
-    """Order of stored rows when no merge context exists."""
-    return [
-        F.col("valid_from").asc_nulls_first(),
-        F.col("stored_valid_to").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in TRACKED],
-        F.col("created_at").asc_nulls_first(),
-    ]
+
+def merge(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Fold one deduplicated extract into stored history, or start one."""
+    day = "1970-01-01"  # any day will do, for there is only one
+    return fold(stored, incoming.withColumn("snapshot_date", F.lit(day).cast("date")), [day])
+
+
+def first_load(incoming: DataFrame) -> DataFrame:
+    return merge(incoming, None)
 
 
 def revalidate(stored: DataFrame) -> DataFrame:
     """Recompute every stored row's end and current flag without collapsing
     anything: a repeated version becomes a zero-length version."""
-    rows = stored.withColumn("stored_valid_to", F.col("valid_to")).repartition(KEY)
-    return _versions(close_versions(rows, stored_order()))
+    by_user = stored.groupBy(KEY).agg(F.collect_list(_stored_entry()).alias("old"))
+    return _as_rows(by_user, _chained(F.sort_array("old")))
 
 
 def repair(stored: DataFrame) -> DataFrame:
     """Collapse repeats and recompute validity: exactly one current version
     per key and contiguous versions. Repairing twice changes nothing."""
-    rows = stored.withColumn("stored_valid_to", F.col("valid_to")).repartition(KEY)
-    order = stored_order()
-    return _versions(close_versions(change_gate(rows, order), order))
+    by_user = stored.groupBy(KEY).agg(F.collect_set(_stored_entry()).alias("old"))
+    return _as_rows(by_user, _chained(_changes(F.col("old"))))
 
 
 def rebuild(stored: DataFrame | None, observations: DataFrame) -> DataFrame:
@@ -167,24 +192,12 @@ def rebuild(stored: DataFrame | None, observations: DataFrame) -> DataFrame:
     the order extracts were loaded in, and repeating an extract changes
     nothing.
     """
-    obs = observations.select(
-        KEY, *TRACKED, "created_at",
-        effective_at(F.col("updated_at"), F.col("created_at")).alias("valid_from"),
-        F.col("snapshot_date").alias("observed_on"),
-    )
+    seen = observations.select(KEY, _incoming_entry(F.unix_date("snapshot_date")).alias("entry"))
     if stored is not None:
-        obs = stored.select(
-            KEY, *TRACKED, "created_at", "valid_from",
-            F.lit(None).cast("date").alias("observed_on"),
-        ).unionByName(obs)
-    order = [
-        F.col("valid_from").asc_nulls_first(),
-        F.col("observed_on").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in TRACKED],
-        F.col("created_at").asc_nulls_first(),
-    ]
-    rows = obs.repartition(KEY)
-    return _versions(close_versions(change_gate(rows, order), order))
+        before_all = _entry(F.col("valid_from"), _ts_null(), F.lit(None))
+        seen = _with_instants(stored).select(KEY, before_all.alias("entry")).unionByName(seen)
+    by_user = seen.groupBy(KEY).agg(F.collect_set("entry").alias("entries"))
+    return _as_rows(by_user, _chained(_changes(F.col("entries"))))
 
 
 def history_order() -> list[Column]:

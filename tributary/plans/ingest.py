@@ -139,21 +139,20 @@ def ingest_events(
         overwrite_partitions(rejects, warehouse.quarantine(contract.name), dates)
 
 
-def merge_snapshot(
+def merge_snapshots(
     spark: SparkSession,
     warehouse: Warehouse,
-    snapshot: date | str,
+    bronze: DataFrame,
+    snapshots: Iterable[date | str],
     contract: FeedContract = USERS,
-    *,
-    write_quarantine: bool = True,
 ) -> None:
-    """Fold one landed extract into the published history and republish it."""
-    bronze = read_bronze(spark, warehouse.bronze(contract.name), contract, [snapshot])
-    incoming, rejects = conform_extract(bronze, contract)
+    """Fold landed extracts, in date order, into the published history,
+    republish it once, and replace the extracts' quarantine."""
+    dates = _dates(snapshots)
+    extracts, rejects = conform_extract(bronze, contract)
     stored = scan_dimension(spark, warehouse.silver(contract.name))
-    publish_table(history.merge(incoming, stored), warehouse.silver(contract.name))
-    if write_quarantine:
-        overwrite_partitions(rejects, warehouse.quarantine(contract.name), [snapshot])
+    publish_table(history.fold(stored, extracts, dates), warehouse.silver(contract.name))
+    overwrite_partitions(rejects, warehouse.quarantine(contract.name), dates)
 
 
 def ingest_dimension(
@@ -167,8 +166,8 @@ def ingest_dimension(
 ) -> None:
     """Run extracts, in ascending date order, into the type-2 history.
 
-    All extracts are landed in one write; then each is merged and the whole
-    history republished through staging, so a failure at any point leaves a
+    All extracts are landed in one write, then folded in one pass, and the
+    history is republished through staging, so a failure at any point leaves a
     readable table and a retry loses nothing."""
     use_utc(spark)
     s = check_stage(stage)
@@ -179,10 +178,7 @@ def ingest_dimension(
         land(lines, contract, warehouse, dates, ingested_at)
     if s in ("all", "silver"):
         bronze = read_bronze(spark, warehouse.bronze(contract.name), contract, dates)
-        _, rejects = split_valid(bronze, contract)
-        overwrite_partitions(rejects, warehouse.quarantine(contract.name), dates)
-        for d in dates:
-            merge_snapshot(spark, warehouse, d, contract, write_quarantine=False)
+        merge_snapshots(spark, warehouse, bronze, dates, contract)
 
 
 def read_silver_plays(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -204,32 +200,3 @@ def silver_plays_schema():
             T.StructField("snapshot_date", T.DateType()),
         ]
     )
-
-
-def build_history(
-    stored: DataFrame | None,
-    extracts: DataFrame,
-    snapshots: Iterable[date | str],
-    checkpoint_every: int = 1,
-) -> DataFrame:
-    """The history that folding each deduplicated extract, in date order,
-    into ``stored`` produces, without publishing.
-
-    The extracts are computed once and staged as a table partitioned by
-    snapshot under the shared checkpoint folder, so each merge reads only its
-    own partition instead of recomputing every extract. Lineage is cut with a
-    reliable checkpoint (to ``spark.checkpoint.dir``) so the plan stays one
-    merge deep and survives lost executors."""
-    from tributary.session import scratch_root
-
-    spark = extracts.sparkSession
-    staged = f"{scratch_root(spark, 'extracts')}/extracts"
-    extracts.write.mode("overwrite").partitionBy("snapshot_date").parquet(staged)
-    extracts = spark.read.schema(extracts.schema).parquet(staged)
-    h = stored
-    for i, d in enumerate(_dates(snapshots), start=1):
-        incoming = extracts.where(F.col("snapshot_date") == F.lit(d).cast("date"))
-        h = history.merge(incoming, h)
-        if checkpoint_every and i % checkpoint_every == 0:
-            h = h.checkpoint(eager=True)
-    return h

@@ -39,7 +39,6 @@ from tributary.plans.ingest import (
     SILVER_PLAY_COLUMNS,
     Warehouse,
     bronze_frame,
-    build_history,
     conform_events,
     conform_extract,
     ingest_dimension,
@@ -117,7 +116,7 @@ def built_history(spark, folder) -> DataFrame:
     the stored history (the result of the users ingestion job)."""
     lines = user_lines(spark, folder)
     extracts = conform_extract(bronze_frame(lines, USERS))[0]
-    return build_history(user_versions(spark, folder), extracts, drop_dates(lines))
+    return history.fold(user_versions(spark, folder), extracts, drop_dates(lines))
 
 
 def _warehouse(spark, name: str) -> Warehouse:
@@ -356,8 +355,8 @@ def scd2_candidates(spark, folder):
 
 
 def scd2_change_gate(spark, folder):
-    cands = history.drop_replays(_candidate_frame(spark, folder).repartition(history.KEY))
-    return history.change_gate(cands, history.merge_order()).select(*history.IDENTITY)
+    """The versions that a merge of the first extract keeps, without their ends."""
+    return scd2_merge(spark, folder).select(*history.IDENTITY)
 
 
 def scd2_validity(spark, folder):
