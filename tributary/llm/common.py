@@ -13,12 +13,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def use_text_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Hand whole texts to Python in batches of at most ``rows``. Spark's usual
-    10,000 are meant for short rows and would hold tens of megabytes of text
-    several times over."""
+def use_text_batches(spark: SparkSession, rows: int = 1000, size: str = "8m") -> None:
+    """Hand whole texts to Python in batches of at most ``rows`` and about
+    ``size`` bytes. Spark's usual 10,000 rows or 64 MB are meant for short rows;
+    a task holds a batch several times over, as text, words and results."""
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > rows:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def words(text: Column) -> Column:
