@@ -51,7 +51,7 @@ def test_salted_join_equals_plain_join(spark):
     )
     cond = (F.col("vf") <= F.col("played_at")) & (F.col("vt").isNull() | (F.col("vt") > F.col("played_at")))
     salted = salted_join(plays, versions, "user_id", cond, "left",
-                         spread_by=["snapshot_date", "play_id"], buckets=4, min_share=0.1)
+                         spread_by=["snapshot_date", "play_id"], tasks=8)
     r = versions.withColumnRenamed("user_id", "uid")
     plain = plays.join(r, (F.col("user_id") == F.col("uid")) & cond, "left").drop("uid")
     cols = ["play_id", "user_id", "played_at", "snapshot_date", "tier", "vf", "vt"]

@@ -33,14 +33,18 @@ def order_columns(contract: FeedContract) -> list[Column]:
 
 
 def dedup_latest(
-    clean: DataFrame, contract: FeedContract, scope: tuple[str, ...] = ("snapshot_date",)
+    clean: DataFrame,
+    contract: FeedContract,
+    scope: tuple[str, ...] = ("snapshot_date",),
+    ties: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per (``scope``, key): the first under the contract's order.
+    """One row per (``scope``, key): the first under the contract's order, then
+    by the columns ``ties``.
 
     Rows still tied are equal in every column, so the result does not depend
     on input order or partitioning.
     """
-    w = Window.partitionBy(*scope, contract.key).orderBy(*order_columns(contract))
+    w = Window.partitionBy(*scope, contract.key).orderBy(*order_columns(contract), *ties)
     return (
         clean.withColumn("__rn", F.row_number().over(w))
         .where(F.col("__rn") == 1)

@@ -247,3 +247,23 @@ def as_of(history: DataFrame, instant: Column) -> DataFrame:
 
 def current(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current"))
+
+
+def close_deleted(history: DataFrame, seen: DataFrame, extracts: list[str]) -> DataFrame:
+    """Every version, with ``deleted`` for the last one of users that the
+    source has deleted, which is closed.
+
+    ``seen`` has each key's ``last_seen`` extract, ``extracts`` all extract
+    dates in order. Users missing from the last two are deleted, as of the first
+    extract without them. Versions marked by an earlier call stay marked."""
+    before = F.coalesce("deleted", F.lit(False)) if "deleted" in history.columns else F.lit(False)
+    dates = F.array(*[F.lit(d).cast("date") for d in extracts])
+    missed = F.filter(dates, lambda d: F.col("last_seen").isNull() | (d > F.col("last_seen")))
+    gone = F.col("is_current") & (F.size(missed) >= min(2, len(extracts))) & (F.size(missed) > 0)
+    end = F.greatest(F.get(missed, F.lit(0)).cast("timestamp"), "valid_from")
+    return history.join(seen, KEY, "left").select(
+        *[c for c in VERSION_COLUMNS if c not in ("valid_to", "is_current")],
+        F.when(gone, end).otherwise(F.col("valid_to")).alias("valid_to"),
+        (F.col("is_current") & ~gone).alias("is_current"),
+        (before | gone).alias("deleted"),
+    )

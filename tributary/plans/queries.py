@@ -34,7 +34,7 @@ from tributary.operators.quality import (
     split_valid,
     tag_rejects,
 )
-from tributary.plans import reports
+from tributary.plans import corrections, reports
 from tributary.plans.ingest import (
     SILVER_PLAY_COLUMNS,
     Warehouse,
@@ -248,6 +248,14 @@ def late_arrival_matrix(spark, folder):
     return reports.late_arrival_matrix(plays_silver(spark, folder))
 
 
+def late_arrival_lag_histogram(spark, folder):
+    return reports.late_arrival_lag_histogram(plays_silver(spark, folder))
+
+
+def listening_sessions(spark, folder):
+    return reports.listening_sessions(plays_silver(spark, folder))
+
+
 def daily_active_users(spark, folder):
     return reports.daily_active_users(plays_silver(spark, folder))
 
@@ -404,7 +412,7 @@ def orphan_plays(spark, folder):
 
 
 def plays_with_user_version(spark, folder):
-    return reports.plays_with_user_version(plays_silver(spark, folder), built_history(spark, folder))
+    return reports.plays_with_user_version(ingest_plays(spark, folder), built_history(spark, folder))
 
 
 def listening_by_plan_tier(spark, folder):
@@ -515,6 +523,25 @@ def ingest_users(spark, folder):
     return load_dimension(spark, wh.silver(USERS.name))
 
 
+def apply_source_deletions(spark, folder):
+    """Ingest every extract, then close the users that the source deleted."""
+    lines = user_lines(spark, folder)
+    wh = _users_warehouse(spark, folder, "source-deletions")
+    ingest_dimension(spark, lines, wh, drop_dates(lines), "all")
+    corrections.apply_source_deletions(spark, wh)
+    return spark.read.parquet(wh.silver(USERS.name)).select(*VERSION_COLUMNS, "deleted")
+
+
+def reprocess_quarantined_plays(spark, folder):
+    """Ingest every plays drop, then recover what was rejected for its form."""
+    lines = play_lines(spark, folder)
+    dates = drop_dates(lines)
+    wh = _warehouse(spark, "reprocess-plays")
+    ingest_events(spark, lines, wh, dates, "all")
+    corrections.reprocess_quarantine(spark, wh, dates)
+    return corrections.read_recovered_plays(spark, wh)
+
+
 def conform_users_from_bronze(spark, folder):
     lines = user_lines(spark, folder)
     dates = drop_dates(lines)

@@ -47,6 +47,48 @@ def late_arrival_matrix(silver: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_lag_histogram(silver: DataFrame) -> DataFrame:
+    """Plays by whole days between happening and arriving, and the share of all
+    plays that a reprocessing window of that many days covers."""
+    lags = silver.groupBy(F.lit("plays").alias("feed"), F.datediff("snapshot_date", "event_date").alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    feed = Window.partitionBy("feed")  # one row per lag
+    return lags.withColumn("covered_share", F.sum("plays").over(feed.orderBy("lag_days")) / F.sum("plays").over(feed))
+
+
+def listening_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's plays in sessions: a play that starts more than the gap after
+    everything before it has ended opens a new one. A play sent again in a later
+    drop counts once, as that drop has it.
+
+    Plays are first joined within each hour, then these few pieces are joined
+    per user, so no task holds all plays of a very busy user."""
+
+    def join_up(plays: DataFrame, *by: str) -> DataFrame:
+        earlier = Window.partitionBy(*by).orderBy("session_start", "session_end")
+        ended = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col("session_start") > ended + F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(True))
+        numbered = plays.withColumn("_opens", opens.cast("int")).withColumn(
+            "_session", F.sum("_opens").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        return numbered.groupBy(*by, "_session").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            _long_sum("plays").alias("plays"), _long_sum("ms_played").alias("ms_played"),
+        ).drop("_session")
+
+    latest = silver.groupBy("play_id").agg(F.max(F.struct("snapshot_date", "user_id", "played_at", "ms_played")).alias("p"))
+    plays = latest.select(
+        "p.user_id",
+        F.date_trunc("hour", "p.played_at").alias("hour"),
+        F.col("p.played_at").alias("session_start"),
+        F.timestamp_micros(F.unix_micros("p.played_at") + F.col("p.ms_played").cast("long") * 1000).alias("session_end"),
+        F.lit(1).alias("plays"),
+        "p.ms_played",
+    )
+    return join_up(join_up(plays, "user_id", "hour").drop("hour"), "user_id")
+
+
 def daily_active_users(silver: DataFrame) -> DataFrame:
     return silver.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("listeners"),

@@ -32,5 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run."""
-    return f"{shared_dir(spark)}/tributary/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared checkpoint folder for one run, deleted
+    when the session's JVM ends."""
+    root = f"{shared_dir(spark)}/tributary/{name}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return root
