@@ -25,8 +25,10 @@ from tributary.sources.layers import read_bronze, read_layer, scan_dimension
 def recover_rejects(rejects: DataFrame, contract: FeedContract = PLAYS) -> tuple[DataFrame, DataFrame]:
     """Quarantined rows to (rows that are clean once their values are written
     in the usual form, typed; rows that still fail, raw, with their reason)."""
-    as_is = rejects.drop(REASON).withColumn("_raw", F.struct(*contract.names))
-    usual = as_is.withColumns({f.name: usual_form(F.col(f.name), f.dtype) for f in contract.fields})
+    others = [c for c in rejects.columns if c not in (*contract.names, REASON)]
+    forms = F.struct(*[usual_form(F.col(f.name), f.dtype).alias(f.name) for f in contract.fields])
+    # Behind a generator the forms are worked out once, not in every rule that uses them.
+    usual = rejects.select(*others, F.struct(*contract.names).alias("_raw"), F.inline(F.array(forms)))
     tagged = tag_rejects(usual, contract)
     recovered = cast_to_contract(tagged.where(F.col(REASON).isNull()), contract, ("snapshot_date",))
     failing = tagged.where(F.col(REASON).isNotNull()).withColumns({n: F.col(f"_raw.{n}") for n in contract.names})
