@@ -38,12 +38,24 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: A private key from its first line to its END line: header fields, then runs
+#: of base64, long or filling the rest of a line. Line breaks may be written out
+#: as in JSON, and lines quoted as in source code. Without END, the last such run
+#: ends it.
+_KEY_GAP = r"""(?:\\[nrt]|[\s\\"'+>|#*,;])"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:{_KEY_GAP}*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
+    rf"""(?:{_KEY_GAP}++(?:[A-Za-z0-9+/=]{{16,}}+|[A-Za-z0-9+/=]++(?=[\x20\t\r"'+,;]*(?:[\n\\]|-----END|\Z))))*+"""
+    rf"(?:{_KEY_GAP}*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----)?"
+)
+
 #: Spans that start together are listed in this order.
 DEFAULT_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("forge_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
