@@ -60,7 +60,7 @@ DEFAULT_RULES = (
     Rule("forge_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"(?:sk|rk)_live_[A-Za-z0-9]{16,}"),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,15}://[^\s/:@]{1,64}:[^\s/:@]{4,128}@[A-Za-z0-9.-]+"),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,15}://[^\s/:@]*:[^\s/@]{4,}@[A-Za-z0-9.-]+"),
 )
 
 Query = list[frozenset[bytes]]  # all of the groups; of each group, any trigram
