@@ -4,7 +4,8 @@ Two zstandard dictionaries are trained, one on good and one on bad labelled
 texts. A text that resembles good text compresses better with the first; the
 difference of both compressed sizes, normalised by the size with the good
 dictionary, is turned into a probability by a logistic curve fitted on texts
-that neither dictionary has seen.
+that neither dictionary has seen. Long texts are compressed in pieces, for a
+compressor that has seen much of a text no longer needs the dictionary.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tributary.llm.common import labelled_texts
 _LEVEL = 3
 #: Bytes added to the size that divides, so that a few bytes mean little in a short text.
 _STEADY = 200
+#: Bytes that are compressed together.
+_PIECE = 4096
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,9 @@ class CompressionModel:
 def size_difference(good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor, text: str) -> float:
     """Positive when the good dictionary suits the text better."""
     data = text.encode("utf-8", "replace")
-    size = len(good.compress(data))
-    return (len(bad.compress(data)) - size) / (size + _STEADY)
+    pieces = [data[i : i + _PIECE] for i in range(0, len(data), _PIECE)]
+    size = sum(len(good.compress(p)) for p in pieces)
+    return (sum(len(bad.compress(p)) for p in pieces) - size) / (size + _STEADY)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
