@@ -3,13 +3,15 @@
 Each context (the word before) is a restaurant; the words that follow it are
 its customers, and customers at one table eat the same dish, the word. Each
 table is a customer of the parent restaurant, which all contexts share, so
-words seen after one context become likelier after all. The most frequent
-words have a restaurant each, all other contexts share one.
+words seen after one context become likelier after all. Every word has a
+restaurant of its own.
 
 The seating is sampled by Gibbs sweeps: the customers of a dish leave their
 restaurant and are seated anew, each at an old table or a new one, given
-everybody else. Dishes only meet in the restaurants' totals, so Spark samples
-them in parallel and brings the totals up to date between rounds.
+everybody else. Pairs of context and dish only meet in the totals of their
+context and of their dish, so Spark samples them in parallel and brings the
+totals up to date between rounds. A single customer always has one table, so
+only pairs that occur more than once are sampled.
 
 Words outside the training vocabulary are one event, so that the probabilities
 of the known words and of this event sum to one in every context.
@@ -18,7 +20,7 @@ of the known words and of this event sum to one in every context.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,35 +29,34 @@ from pyspark.sql import functions as F
 
 from tributary.llm.common import Scratch, ascii_lower, words
 
-#: Words with their own context, and words whose probabilities every task holds.
-CONTEXTS, HEAD = 31, 32768
+#: Totals of words that make up more than this part of all tokens go to every
+#: task, at most so many; pairs are shuffled only to those of the other words.
+HEAD = 1 << 20
+#: Pairs that are sampled together.
+_TOGETHER = 1 << 16
 #: What the parent's new tables serve: mostly words never seen before.
 _NEW_WORD = 0.9
 
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Totals by context: customers, tables, and the parent's numbers."""
+    """Customers and tables, by context or in total, and the parent's numbers."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: np.ndarray | float
+    tables: np.ndarray | float
     words: int
     discount: float
     shared_discount: float
     strength: float = 1.0
 
-    def shared(self, n: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with ``n`` tables in all contexts."""
-        n_all = self.tables.sum()
+    def shared(self, n: np.ndarray | Column) -> np.ndarray | Column:
+        """The parent's probability of words with ``n`` tables in all contexts;
+        ``n`` is at least the parent's discount."""
         new = (self.strength + self.shared_discount * self.words) * (1 - _NEW_WORD) / max(1, self.words)
-        return (np.maximum(n - self.shared_discount, 0) + new) / (self.strength + n_all)
+        return (n - self.shared_discount + new) / float(self.strength + np.sum(self.tables))
 
     def unknown(self) -> float:
-        return float((self.strength + self.shared_discount * self.words) * _NEW_WORD / (self.strength + self.tables.sum()))
-
-    def to_parent(self) -> np.ndarray:
-        """By context, the probability that a customer takes a new table."""
-        return (self.strength + self.discount * self.tables) / (self.strength + self.customers)
+        return float((self.strength + self.shared_discount * self.words) * _NEW_WORD / (self.strength + np.sum(self.tables)))
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng) -> tuple[np.ndarray, np.ndarray]:
@@ -75,54 +76,62 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng) -> tuple[
     return tables, weight
 
 
-def _sample(totals: Restaurants, sweeps: int, burn_in: int, final: bool):
-    """Sweeps over the dishes of a task; returns new totals by context, or in
-    the final round each word's averaged predictive probabilities."""
+def _sample(totals: Restaurants, sweeps: int, burn_in: int):
+    """Sweeps over pairs of context and word; returns them with their average
+    number of tables."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables_of = np.zeros(len(totals.customers))
-        open_table = totals.strength + totals.discount * totals.tables
+    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
         for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _TOGETHER:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in together(batches):
             if not len(batch):
                 continue
-            sizes = batch.contexts.map(len).to_numpy()
-            word = np.repeat(np.arange(len(batch)), sizes)
-            context = np.concatenate(batch.contexts.to_numpy())
-            c = np.concatenate(batch.counts.to_numpy()).astype(float)
+            c = batch.n.to_numpy(float)
             rng = np.random.default_rng(int(batch.word.iloc[0]) & 0x7FFFFFFF)
-            t, old = np.ones(len(c)), np.full(len(c), -np.inf)
-            mean_t, mean_shared = np.zeros(len(c)), np.zeros(len(batch))
+            others = np.maximum((batch.word_tables - batch.tables).to_numpy(), totals.shared_discount)
+            new = (totals.strength + totals.discount * batch.before_tables.to_numpy()) * totals.shared(others)
+            t, old, mean = np.ones(len(c)), np.full(len(c), -np.inf), np.zeros(len(c))
             for sweep in range(burn_in + sweeps):
-                others = np.bincount(word, t, len(batch))[word] - t
-                made, weight = seat(c, open_table[context] * totals.shared(others), totals.discount, rng)
+                made, weight = seat(c, new, totals.discount, rng)
                 taken = np.log(rng.random(len(c))) < weight - old
                 t, old = np.where(taken, made, t), np.where(taken, weight, old)
                 if sweep >= burn_in:
-                    mean_t += t / sweeps
-                    mean_shared += totals.shared(np.bincount(word, t, len(batch))) / sweeps
-            tables_of += np.bincount(context, mean_t, len(tables_of))
-            if final:
-                own = np.maximum(c - totals.discount * mean_t, 0) / (totals.strength + totals.customers[context])
-                cuts = np.cumsum(sizes)[:-1]
-                yield pd.DataFrame({
-                    "word": batch.word, "count": np.bincount(word, c, len(batch)).astype(int), "shared": mean_shared,
-                    "contexts": batch.contexts, "own": np.split(own, cuts),
-                })
-        if not final:
-            yield pd.DataFrame({"context": np.arange(len(tables_of)), "tables": tables_of})
+                    mean += t / sweeps
+            yield pd.DataFrame({"before": batch.before, "word": batch.word, "n": batch.n, "tables": mean})
 
     return run
 
 
-def _tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
+def _tokens(docs: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
     """One row per token: the words, then the end of the text. ``before`` is
     the token before it; the end also stands before the first word. Words are
-    named by 64-bit hashes; the end by that of the empty word."""
+    named by 64-bit hashes; the end by that of the empty word. ``taught`` is 1
+    in texts to learn from."""
     hashed = F.transform(words(ascii_lower(F.col(text))), lambda w: F.xxhash64(w))
     end = F.array(F.xxhash64(F.lit("")))
     return docs.select(
-        F.col(key).alias("key"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("same"), hashed.alias("words")
-    ).select("key", "same", F.inline(F.arrays_zip(F.concat("words", end).alias("word"), F.concat(end, "words").alias("before"))))
+        F.col(key).alias("key"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("same"),
+        F.coalesce(learn, F.lit(False)).cast("long").alias("taught"), hashed.alias("words"),
+    ).select("key", "same", "taught", F.inline(F.arrays_zip(F.concat("words", end).alias("word"), F.concat(end, "words").alias("before"))))
+
+
+def _with_totals(pairs: DataFrame, totals: dict[str, DataFrame], customers: int) -> DataFrame:
+    """``pairs`` with the customers and tables of their context and their word."""
+    for side, table in totals.items():
+        named = table.select(side, F.col("n").alias(f"{side}_n"), F.col("tables").alias(f"{side}_tables"))
+        frequent = F.col(f"{side}_n") > customers / HEAD
+        head = named.where(frequent)
+        rare = pairs.join(F.broadcast(head.select(side)), side, "left_anti")
+        pairs = pairs.join(F.broadcast(head), side).unionByName(rare.join(named.where(~frequent), side))
+    return pairs
 
 
 def score_texts(
@@ -139,59 +148,53 @@ def score_texts(
     learned, every token is unknown.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    tokens, taught = _tokens(docs, key, text), _tokens(docs.where(learn), key, text)
-    totals = taught.groupBy("before").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "before").limit(CONTEXTS).collect()
-    known = [r.before for r in totals]
-    context = F.coalesce(F.array_position(F.array(*map(F.lit, known)).cast("array<bigint>"), F.col("before")), F.lit(0)).cast("int")
-    counts = scratch.keep(
-        taught.groupBy("word", context.alias("context"))
-        .agg(F.count("*").alias("n"))
-        .groupBy("word")
-        .agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
-    )
-    n_words = counts.count()
-    pairs = counts.select(F.inline(F.arrays_zip("contexts", "counts")))
-    sums = {r.contexts: r for r in pairs.groupBy("contexts").agg(F.sum("counts").alias("n"), F.count("*").alias("t"), F.sum((F.col("counts") == 1).cast("int")).alias("one"), F.sum((F.col("counts") == 2).cast("int")).alias("two")).collect()}
-    of = lambda name: np.array([float(sums[i][name]) if i in sums else 0.0 for i in range(CONTEXTS + 1)])
-    spread = counts.groupBy(F.size("contexts").alias("n")).count().collect()
-    share = lambda one, two: float(min(0.95, max(0.05, one / max(1.0, one + 2 * two))))
-    by = {r.n: r["count"] for r in spread}
-    model = Restaurants(of("n"), of("t"), n_words, share(of("one").sum(), of("two").sum()), share(by.get(1, 0), by.get(2, 0)))
-    for _ in range(rounds - 1):
-        seen = counts.mapInPandas(_sample(model, sweeps, burn_in, False), "context int, tables double")
-        tables = {r.context: r.t for r in seen.groupBy("context").agg(F.sum("tables").alias("t")).collect()}
-        model = Restaurants(model.customers, np.array([tables.get(i, 0.0) for i in range(CONTEXTS + 1)]), n_words, model.discount, model.shared_discount)
-    vocabulary = scratch.keep(
-        counts.mapInPandas(
-            _sample(model, sweeps, burn_in, True),
-            "word long, count long, shared double, contexts array<int>, own array<double>",
-        )
+    tokens = _tokens(docs, learn, key, text)
+    # Pairs that only occur in other texts have no customers.
+    pairs = scratch.keep(tokens.groupBy("before", "word").agg(F.sum("taught").alias("n")))
+    number = lambda condition: F.count(F.when(condition, 1))
+    n = F.col("n")
+    found = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), number(n == 1).alias("one"), number(n == 2).alias("two")).first()
+    n_train = found.n
+
+    single = pairs.where("n < 2").select("before", "word", "n", n.cast("double").alias("tables"))
+    seated = pairs.where("n > 1").select("before", "word", "n", F.lit(1.0).alias("tables"))
+    summed = lambda rows, side: rows.groupBy(side).agg(F.sum("n").alias("n"), F.sum("tables").alias("tables"))
+    settled = {side: scratch.keep(summed(single, side)) for side in ("before", "word")}
+    count_up = lambda: {side: scratch.keep(summed(settled[side].union(summed(seated, side)), side)) for side in settled}
+    all_tables = lambda: totals["word"].agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+
+    totals = count_up()
+    spread = totals["word"].agg(number(n > 0).alias("words"), number(F.col("tables") == 1).alias("one"), number(F.col("tables") == 2).alias("two")).first()
+    share = lambda r: float(min(0.95, max(0.05, r.one / max(1.0, r.one + 2 * r.two))))
+    model = Restaurants(n_train, all_tables(), spread.words, share(found), share(spread))
+    for i in range(rounds):
+        last = [*totals.values(), *([seated] if i else [])]
+        sampled = _with_totals(seated, totals, n_train).mapInPandas(_sample(model, sweeps, burn_in), "before long, word long, n long, tables double")
+        seated = scratch.keep(sampled)
+        totals = count_up()
+        scratch.drop(*last)
+        model = replace(model, tables=all_tables())
+
+    own = F.greatest(n - model.discount * F.col("tables"), F.lit(0.0))
+    to_parent = model.strength + model.discount * F.col("before_tables")
+    seen = F.col("word_n") > 0
+    shared = F.when(seen, model.shared(F.col("word_tables"))).otherwise(model.unknown())
+    pair = F.xxhash64("before", "word").alias("pair")
+    likely = _with_totals(single.union(seated), totals, n_train).select(
+        pair, F.col("word_n").alias("count"), F.log10((own + to_parent * shared) / (model.strength + F.col("before_n"))).alias("score")
     )
-    scratch.drop(counts)
-
-    n_train = int(model.customers.sum())
-    to_parent = F.get(F.array(*map(F.lit, model.to_parent().tolist())), context)
-    own = F.get("own", F.array_position("contexts", context).cast("int") - 1)
-    seen = F.col("count").isNotNull()
     token = {
-        "tokens": F.lit(1), "known": seen.cast("int"),
-        "add_one": F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(n_train + n_words + 1))),
-        "score": F.log10(F.when(seen, F.coalesce(own, F.lit(0.0)) + to_parent * F.col("shared")).otherwise(to_parent * F.lit(model.unknown()))),
-        "ends": (F.col("word") == F.xxhash64(F.lit(""))).cast("int"),
+        "tokens": F.lit(1), "known": (F.col("count") > 0).cast("int"),
+        "add_one": F.log10((F.col("count") + 1) / F.lit(float(n_train + spread.words + 1))),
+        "score": F.col("score"), "ends": F.col("end"),
     }
-    summed = lambda joined: joined.groupBy("key", "same").agg(*(F.sum(e).alias(name) for name, e in token.items()))
-    # Frequent words make up most tokens: their HEAD rows go to every task, and only the others are shuffled.
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(HEAD)
-    head = scratch.keep(frequent)
-    rare = vocabulary.join(F.broadcast(head.select("word")), "word", "left_anti")
-    parts = summed(tokens.join(F.broadcast(head), "word")).union(
-        summed(tokens.join(F.broadcast(head.select("word")), "word", "left_anti").join(rare, "word", "left"))
-    )
+    end = (F.col("word") == F.xxhash64(F.lit(""))).cast("int").alias("end")
+    parts = tokens.select("key", "same", pair, end).join(likely, "pair")
     # Rows with the same key and text were added up together: share the sums out again.
     each = lambda name: F.col(name) / F.col("ends")
     return (
         parts.groupBy("key", "same")
-        .agg(*(F.sum(name).alias(name) for name in token))
+        .agg(*(F.sum(e).alias(name) for name, e in token.items()))
         .select("*", F.explode(F.sequence(F.lit(1), F.col("ends").cast("int"))))
         .select(
             F.col("key").alias(key), each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),
