@@ -70,6 +70,13 @@ def test_vector_links_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert vectors.link_vectors(df.where("false")).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0, 2.0]), (2, [1.0, 0.0, 2.1]), (3, [0.0, 1.0, 0.0]), (4, [3.0, 1.0]), (5, [3.0, 1.1]), (6, [6.0, 2.0]), (7, [-1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.links, r.component) for r in vectors.link_vectors(df).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+
+
 def test_targets_stop_at_a_multiple_of_the_source():
     assert mixing.share_out({"a": 10, "b": 100}, {"a": 3, "b": 1}, 110, 2) == {"a": 20, "b": 90}
     assert mixing.share_out({"a": 0}, {"a": 1}, 0, 2) == {"a": 0.0}

@@ -11,6 +11,7 @@ small intervals are compared in full with double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -111,37 +112,8 @@ def _join_blocks(axes: np.ndarray, kind: type, cosine: float):
     return run
 
 
-def link_vectors(
-    rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95, dimensions: int = 8
-) -> DataFrame:
-    """One row per row of ``rows``: its key, ``links`` (how many other rows have
-    at least that cosine with it) and ``component`` (the smallest key that it
-    reaches over such links, its own included).
-
-    Vectors that are null, zero or empty, that hold null or non-finite numbers,
-    or whose length is not the table's most common one link with nothing; nor
-    do rows without a key. Equal vectors are compared once and counted as
-    often as they occur. Rows that share a key are one node.
-    """
-    scratch = Scratch(rows.sparkSession, "vectors")
-    inner = rows.schema[vector].dataType.elementType
-    kind = np.float32 if isinstance(inner, T.FloatType) else np.float64
-    v = F.col("vector")
-    sound = F.exists(v, lambda x: x != 0) & ~F.exists(
-        v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    )
-    # Two hashes name a vector's content, so that rows need not be joined by whole vectors.
-    named = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")).withColumns(
-        {"h": F.xxhash64("vector"), "g": F.hash("vector"), "sound": F.coalesce(sound, F.lit(False)) & F.col("key").isNotNull()}
-    )
-    usual = named.where("sound").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = named.select(F.col("key").alias(key), F.lit(0).cast("long").alias("links"), F.col("key").alias("component"))
-    if usual is None:
-        return alone
-    fits = F.col("sound") & (F.size("vector") == usual.n)
-    classes = scratch.keep(
-        named.where(fits).groupBy("h", "g").agg(F.min("key").alias("node"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
-    )
+def _find_links(classes: DataFrame, kind: type, cosine: float, dimensions: int, scratch: Scratch) -> DataFrame:
+    """What ``_join_blocks`` finds among different vectors of one length."""
     sample = np.array([r.vector for r in bounded_sample(classes.select("vector", "h"), 20000, "h").collect()], float)
     axes = principal_axes(_unit(sample), dimensions)
     width = float(np.sqrt(2 - 2 * cosine))
@@ -180,6 +152,42 @@ def link_vectors(
         .mapInPandas(_join_blocks(axes, kind, cosine), "a long, b long, links long")
     )
     scratch.drop(blocks)
+    return found
+
+
+def link_vectors(
+    rows: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95, dimensions: int = 8
+) -> DataFrame:
+    """One row per row of ``rows``: its key, ``links`` (how many other rows have
+    at least that cosine with it) and ``component`` (the smallest key that it
+    reaches over such links, its own included).
+
+    Vectors link with others of their length. Those that are null, zero or
+    empty or that hold null or non-finite numbers link with nothing; nor do
+    rows without a key. Equal vectors are compared once and counted as often as
+    they occur. Rows that share a key are one node.
+    """
+    scratch = Scratch(rows.sparkSession, "vectors")
+    inner = rows.schema[vector].dataType.elementType
+    kind = np.float32 if isinstance(inner, T.FloatType) else np.float64
+    v = F.col("vector")
+    sound = F.exists(v, lambda x: x != 0) & ~F.exists(
+        v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    )
+    # Two hashes name a vector's content, so that rows need not be joined by whole vectors.
+    named = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")).withColumns(
+        {"h": F.xxhash64("vector"), "g": F.hash("vector"), "sound": F.coalesce(sound, F.lit(False)) & F.col("key").isNotNull()}
+    )
+    alone = named.select(F.col("key").alias(key), F.lit(0).cast("long").alias("links"), F.col("key").alias("component"))
+    fits = F.col("sound")
+    classes = scratch.keep(
+        named.where(fits).groupBy("h", "g").agg(F.min("key").alias("node"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+    )
+    # Vectors of different lengths have no cosine, so each length has a grid of its own.
+    lengths = sorted(r.n for r in classes.select(F.size("vector").alias("n")).distinct().collect())
+    if not lengths:
+        return alone
+    found = reduce(DataFrame.union, (_find_links(classes.where(F.size("vector") == n), kind, cosine, dimensions, scratch) for n in lengths))
     repeated = named.where(fits).groupBy("key").agg(F.min(F.struct("h", "g")).alias("one"), F.max(F.struct("h", "g")).alias("two")).where("one <> two")
     again = named.where(fits).join(repeated.select("key"), "key").join(classes, ["h", "g"]).select(F.col("key").alias("a"), F.col("node").alias("b"))
     groups = group_links(found.select("a", "b").union(again), scratch)
