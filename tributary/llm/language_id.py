@@ -96,7 +96,7 @@ def fit_centroids(
             own = best[best.argmax(axis=1) == i, i]
             names.append(name)
             centres.append(found[i])
-            reach.append(np.quantile(own, rejected_share) * 0.5 if len(own) else 0.0)
+            reach.append(np.quantile(own, rejected_share) if len(own) else 0.0)
     return CentroidModel(names, np.stack(centres).astype(np.float32), idf, np.array(reach))
 
 
