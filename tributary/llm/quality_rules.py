@@ -16,6 +16,7 @@ from tributary.llm.common import WORD, words
 WINDOW = 5
 
 #: Frequent function words of English, German, French and Spanish.
+STOP_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the be to of and that have with in is for are was as on it by this from or at "
     "der die das und in zu den ist mit von für auf ein eine nicht des im dem sich auch "
@@ -120,12 +121,16 @@ def failed_rules(rules: tuple[Rule, ...]) -> Column:
     return F.filter(F.array(*broken), lambda x: x.isNotNull())
 
 
-def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", rules=DEFAULT_RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", rules=DEFAULT_RULES, lang: str | None = None) -> DataFrame:
     """One row per document: its key, every measure, and ``failed``, the rules
     it breaks. A null or empty text has no words, measures of zero, and breaks
-    whatever rule asks for more."""
-    out = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    whatever rule asks for more. ``lang`` names a column of language codes:
+    texts in a language without listed stop words have a null
+    ``stop_word_ratio``, which breaks no rule."""
+    listed = F.coalesce(F.col(lang).isin(*STOP_LANGUAGES), F.lit(True)) if lang else F.lit(True)
+    out = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), listed.alias("_listed"))
     for layer in measure_text(F.col("_text")):
         out = out.withColumns(layer)
+    out = out.withColumn("stop_word_ratio", F.when(F.col("_listed"), F.col("stop_word_ratio")))
     shown = [c for c in out.columns if not c.startswith("_")]
     return out.select(F.col("_key").alias(key), *shown, failed_rules(rules).alias("failed"))

@@ -48,7 +48,7 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     short and very repetitive texts fail whatever the rules say."""
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        quality_rules.apply_rules(_table(spark, folder, "documents"))
+        quality_rules.apply_rules(_table(spark, folder, "documents"), lang="lang")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0))
         .select(
