@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import (
+    audit,
     common,
     compression_quality,
     language_id,
+    line_dedup,
     mixing,
     pieces,
     pitman_yor,
@@ -21,6 +23,7 @@ from tributary.llm import (
     simhash,
     toxicity,
     vectors,
+    whitening,
 )
 
 #: A score from here on counts as its label.
@@ -143,3 +146,30 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     text = pieces.encode_and_decode(pieces.load_pieces(), F.col("text"))
     done = _table(spark, folder, "documents").select("doc_id", text.alias("r"))
     return done.select("doc_id", F.size("r.pieces").cast("long").alias("n_pieces"), "r.pieces", "r.decoded")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings, in steps of 1/1024, on their eight leading components."""
+    step = lambda c: F.when(F.abs(c) < float("inf"), F.floor(c.cast("double") * 1024) + 100000)
+    rows = _table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", step).alias("steps"))
+    done = whitening.whiten(rows, vector="steps", components=8)
+    off = F.zip_with("vector", "sums", lambda x, s: (F.col("n") * x - s).cast("decimal(19,0)"))
+    whole = F.aggregate(off, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return done.select(
+        "vec_id", "n", "explained", "identity_error", whole.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", "at").alias("explained"), "identity_error"
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after lines that five documents or more share were left in
+    one of them only."""
+    done = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"), min_docs=5, min_chars=40)
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the others in its language,
+    and the terms that set it apart."""
+    return audit.source_divergence(_table(spark, folder, "documents"), min_docs=3, top=200)
