@@ -67,29 +67,31 @@ def _secular_roots(d: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray
         low, high = np.where(right, -half, 0.0), np.where(right, 0.0, half)
         high[-1] = 2 * half[-1]
         poles = d - origin[:, None]
-        left_of = np.tri(m, dtype=bool)
+        below = w * np.tri(m)
         p, q = np.diagonal(poles), np.append(np.diagonal(poles, 1), np.inf)
-        x = (low + high) / 2
-        for _ in range(60):
-            r = 1 / (poles - x[:, None])
+        x, open_ = (low + high) / 2, np.arange(m)
+        for _ in range(100):
+            at = x[open_]
+            r = 1 / (poles[open_] - at[:, None])
             f = 1 + r @ w
-            low, high = np.where(f <= 0, x, low), np.where(f >= 0, x, high)
-            slope = r * r * w
-            a = np.where(left_of, slope, 0).sum(axis=1)
-            b = slope.sum(axis=1) - a
-            # Both neighbours as poles, everything else as a constant: a quadratic in the step s.
-            u, v = p - x, np.where(np.isinf(q), 1.0, q - x)
-            c = f - u * a - np.where(np.isinf(q), 0.0, v * b)
+            low[open_], high[open_] = np.where(f <= 0, at, low[open_]), np.where(f >= 0, at, high[open_])
+            r *= r
+            a = np.einsum("ij,ij->i", r, below[open_])
+            b = r @ w - a
+            # Both neighbours as poles, everything else as a constant: a quadratic in the step.
+            u, v = p[open_] - at, q[open_] - at
+            last = np.isinf(v)
+            v[last], b[last] = 1, 0
+            c = f - u * a - v * b
             k = f * u * v
             g = (u + v) * f - u * v * (a + b)
             root = np.sqrt(np.maximum(g * g - 4 * k * c, 0))
-            step = np.where(g > 0, 2 * k / (g + root), (g - root) / (2 * c))
-            step[-1] = f[-1] * u[-1] / c[-1]
-            new = x + step
-            new = np.where((new > low) & (new < high), new, (low + high) / 2)
-            done = np.abs(new - x) <= 4 * _EPS * np.abs(new)
-            x = new
-            if done.all():
+            step = np.where(last, f * u / c, np.where(g > 0, 2 * k / (g + root), (g - root) / (2 * c)))
+            new = at + step
+            new = np.where((new > low[open_]) & (new < high[open_]), new, (low[open_] + high[open_]) / 2)
+            x[open_] = new
+            open_ = open_[np.abs(new - at) > 1e-7 * np.abs(new)]  # each step squares what is missing
+            if not len(open_):
                 break
     return origin + x, x[:, None] - poles
 
