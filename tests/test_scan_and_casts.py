@@ -111,6 +111,22 @@ def test_numbers_keep_their_text(spark):
     assert (row.play_id, row.user_id, row.content_id, row.ms_played, row.device_id) == ("1.10", "183.4e3", "-0", "1.10", "true")
 
 
+def test_unusual_numbers_keep_their_text_at_the_top_level_only(spark):
+    lines = {
+        '{"x":{"ms_played":1.50},"ms_played":1.5}': ("1.5", None),
+        '{"ms_played":1e400,"device_id":-1E400}': ("1e400", "-1E400"),
+        '{"ms_played" : -0 , "device_id":{"a":1.5,"b":[2,"3.50"]}}': ("-0", '{"a":1.5,"b":[2,"3.50"]}'),
+        r'{"a\\":"\":1.5","ms_played":"a \": -1.50 b","device_id":7.0}': ('a ": -1.50 b', "7.0"),
+        '{"ms_played":0.0,"device_id":"{1.0}"} x5': (None, None),
+        '{"z":1.0,"ms_played":null,"device_id":[1.0]}': (None, "[1.0]"),
+    }
+    many = '{"z":["' + '\\"5' * 200000 + '"' + ',"a"' * 200000 + '],"ms_played":1.50}'
+    lines[many] = ("1.50", None)
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: (r.ms_played, r.device_id) for r in parse_lines(df, PLAYS, keep=["line"]).collect()}
+    assert got == lines
+
+
 def test_timestamps_outside_the_form_are_invalid(spark):
     bad = ["12026-03-01", "-2026-01-01", "2026-03-01 10", "\x0112:00", "12:00", "T12:00", "2026-03-01T"]
     df = spark.createDataFrame([(v,) for v in bad], "v string")

@@ -17,7 +17,6 @@ tests and production share one parser.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -31,8 +30,11 @@ _BLANK = r"^\s*$"
 # A second element behind the line tells whether the parser reached the line's end.
 _END = "__end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# What Spark makes of JSON numbers whose text it may have changed: 1.10, 2e3 or -0.
-_REWRITTEN = r"^(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)$"
+# A number that Spark's parser would write in another way: 1.10, 2e3, 1e400 or -0.
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_REWRITTEN = r'"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
+# Everything up to the next number outside a string; each match starts where the last one ended.
+_UP_TO_NUMBER = rf'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)({_NUMBER})'
 
 
 def is_blank(line: Column) -> Column:
@@ -57,11 +59,11 @@ def is_json_object(line: Column) -> Column:
     return F.exists(F.array(_parse(line)), _is_object)
 
 
-def _as_written(value: Column, name: str, line: Column) -> Column:
-    """The field's text; for a number, as the line writes it."""
-    number = F.regexp_extract(line, rf'"{re.escape(name)}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
-    same = number.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(_REWRITTEN) & same, number).otherwise(value)
+def _as_written(value: Column, quoted: Column) -> Column:
+    """The field's text. ``quoted`` is the same field read with the line's
+    numbers in quotes, which keeps them as written; null for most lines. Objects
+    and arrays keep the text that has their numbers without quotes."""
+    return F.when(quoted.isNull() | value.rlike(r"^[{\[]"), value).otherwise(quoted)
 
 
 def parse_lines(
@@ -76,23 +78,19 @@ def parse_lines(
     ``_corrupt_record``. Blank lines are dropped; nothing else is.
     """
     line = F.col(line_column)
-    # ``inline`` of a one-element array turns the parsed line into a column
-    # through a Generate node. Filters on derived columns (such as "no
-    # reject reason") cannot be pushed below a Generate, so each line is
-    # parsed exactly once instead of once per referencing expression.
-    parsed = F.inline(F.array(F.struct(_parse(line, contract.names).alias("__parsed"))))
-    first = F.get("__parsed", F.lit(0))
-    fields = [F.when(F.col("__valid"), _as_written(first[n], n, F.col("__line"))).alias(n) for n in contract.names]
-    return (
-        lines.where(~is_blank(line))
-        .select(*keep, line.alias("__line"), parsed)
-        .withColumn("__valid", _is_object(F.col("__parsed")))
-        .select(
-            *keep,
-            *fields,
-            F.when(~F.col("__valid"), F.col("__line")).alias(CORRUPT_COLUMN),
-        )
+    # ``inline`` of a one-element array turns its fields into columns through a
+    # Generate node. Expressions above it, such as rules and casts, cannot be
+    # merged with those below, so each line is parsed and checked and each field
+    # finished once, however often it is used.
+    once = lambda *columns: F.inline(F.array(F.struct(*columns)))
+    quoted = F.when(line.rlike(_REWRITTEN), _parse(F.regexp_replace(line, _UP_TO_NUMBER, '$1"$2"'), contract.names))
+    parsed = lines.where(~is_blank(line)).select(
+        *keep, line.alias("__line"), once(_parse(line, contract.names).alias("__parsed"), quoted.alias("__quoted"))
     )
+    first = F.when(_is_object(F.col("__parsed")), F.struct(F.get("__parsed", F.lit(0)).alias("value"), F.get("__quoted", F.lit(0)).alias("quoted")))
+    checked = parsed.select(*keep, "__line", once(first.alias("__row")))
+    fields = [_as_written(F.col("__row.value")[n], F.col("__row.quoted")[n]).alias(n) for n in contract.names]
+    return checked.select(*keep, once(*fields, F.when(F.col("__row").isNull(), F.col("__line")).alias(CORRUPT_COLUMN)))
 
 
 def stamp_provenance(
