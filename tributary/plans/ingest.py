@@ -45,6 +45,10 @@ class Warehouse:
     def bronze(self, feed: str) -> str:
         return f"{self.root}/bronze/{feed}"
 
+    def bronze_stream(self, feed: str) -> str:
+        """Lines as a stream lands them, by snapshot and batch."""
+        return f"{self.root}/bronze_stream/{feed}"
+
     def silver(self, feed: str) -> str:
         return f"{self.root}/silver/{feed}"
 

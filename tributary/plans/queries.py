@@ -34,7 +34,7 @@ from tributary.operators.quality import (
     split_valid,
     tag_rejects,
 )
-from tributary.plans import corrections, reports
+from tributary.plans import corrections, erasure, reports
 from tributary.plans.ingest import (
     SILVER_PLAY_COLUMNS,
     Warehouse,
@@ -59,6 +59,7 @@ from tributary.sources.layers import read_bronze, read_quarantine, scan_dimensio
 
 FIRST_DROP = "2026-03-01"
 BRONZE_REPLAY_SNAPSHOT = "2026-03-04"
+ERASED_USER = 9000042
 AS_OF_INSTANT = "2026-03-05 00:00:00"
 
 
@@ -542,6 +543,18 @@ def reprocess_quarantined_plays(spark, folder):
     return corrections.read_recovered_plays(spark, wh)
 
 
+def erase_user(spark, folder):
+    """Ingest both feeds beside the stored plays and users, then erase the
+    load-test account from all of it."""
+    plays, users = play_lines(spark, folder), user_lines(spark, folder)
+    wh = _users_warehouse(spark, folder, "erase-user")
+    store = table(spark, folder, "play_store").select(*SILVER_PLAY_COLUMNS)
+    overwrite_partitions(store, wh.silver(PLAYS.name), drop_dates(store.withColumnRenamed("snapshot_date", "drop_date")))
+    ingest_events(spark, plays, wh, drop_dates(plays), "all")
+    ingest_dimension(spark, users, wh, drop_dates(users), "all")
+    return erasure.erase_user(spark, wh, ERASED_USER)
+
+
 def conform_users_from_bronze(spark, folder):
     lines = user_lines(spark, folder)
     dates = drop_dates(lines)
