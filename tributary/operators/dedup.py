@@ -32,6 +32,16 @@ def order_columns(contract: FeedContract) -> list[Column]:
     return out
 
 
+def order_value(contract: FeedContract) -> Column:
+    """The winner order as one value, largest for the winner, so that an
+    aggregate can keep it as rows arrive. For numbers and times only."""
+    parts = []
+    for k in contract.winner_order:
+        c = F.unix_micros(k.column) if contract.field(k.column).dtype == "timestamp" else F.col(k.column)
+        parts += [c] if k.descending else [c.isNull(), F.bitwise_not(c)]
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
+
+
 def dedup_latest(
     clean: DataFrame,
     contract: FeedContract,

@@ -58,9 +58,15 @@ def late_arrival_lag_histogram(silver: DataFrame) -> DataFrame:
 
 
 def listening_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Each user's plays in sessions: a play that starts more than the gap after
-    everything before it has ended opens a new one. A play sent again in a later
-    drop counts once, as that drop has it.
+    """Each user's plays in sessions. A play sent again in a later drop counts
+    once, as that drop has it."""
+    latest = silver.groupBy("play_id").agg(F.max(F.struct("snapshot_date", "user_id", "played_at", "ms_played")).alias("p"))
+    return sessions_of(latest.select("p.user_id", "p.played_at", "p.ms_played"), gap_minutes)
+
+
+def sessions_of(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Plays in sessions: one that starts more than the gap after everything
+    before it has ended opens a new one.
 
     Plays are first joined within each hour, then these few pieces are joined
     per user, so no task holds all plays of a very busy user."""
@@ -77,16 +83,15 @@ def listening_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
             _long_sum("plays").alias("plays"), _long_sum("ms_played").alias("ms_played"),
         ).drop("_session")
 
-    latest = silver.groupBy("play_id").agg(F.max(F.struct("snapshot_date", "user_id", "played_at", "ms_played")).alias("p"))
-    plays = latest.select(
-        "p.user_id",
-        F.date_trunc("hour", "p.played_at").alias("hour"),
-        F.col("p.played_at").alias("session_start"),
-        F.timestamp_micros(F.unix_micros("p.played_at") + F.col("p.ms_played").cast("long") * 1000).alias("session_end"),
+    pieces = plays.select(
+        "user_id",
+        F.date_trunc("hour", "played_at").alias("hour"),
+        F.col("played_at").alias("session_start"),
+        F.timestamp_micros(F.unix_micros("played_at") + F.col("ms_played").cast("long") * 1000).alias("session_end"),
         F.lit(1).alias("plays"),
-        "p.ms_played",
+        "ms_played",
     )
-    return join_up(join_up(plays, "user_id", "hour").drop("hour"), "user_id")
+    return join_up(join_up(pieces, "user_id", "hour").drop("hour"), "user_id")
 
 
 def daily_active_users(silver: DataFrame) -> DataFrame:
