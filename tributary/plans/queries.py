@@ -34,7 +34,7 @@ from tributary.operators.quality import (
     split_valid,
     tag_rejects,
 )
-from tributary.plans import corrections, erasure, reports
+from tributary.plans import audience, corrections, erasure, reports
 from tributary.plans.ingest import (
     SILVER_PLAY_COLUMNS,
     Warehouse,
@@ -592,6 +592,46 @@ def export_json_drop(spark, folder):
     )
 
 
+# ------------------------------------------------------- the audience
+
+
+def _stored(spark, summaries: DataFrame, name: str, by: str) -> DataFrame:
+    """Summaries as a table with a partition for each day, which later runs can
+    replace alone; read back."""
+    path = f"{_warehouse(spark, name).root}/summaries"
+    summaries.write.partitionBy(by).parquet(path)
+    return spark.read.parquet(path)
+
+
+def trailing_active_listeners(spark, folder):
+    """Weekly and monthly listeners for every day, from daily summaries."""
+    days = audience.listener_summaries(overwrite_plays_partitions(spark, folder))
+    return audience.trailing_listeners(_stored(spark, days, "listener-summaries", "event_date"))
+
+
+def popular_content_by_hour(spark, folder):
+    """Content with a large share of an hour's plays, from hourly summaries."""
+    hours = audience.content_summaries(overwrite_plays_partitions(spark, folder))
+    return audience.popular_content(_stored(spark, hours, "content-summaries", "play_date"))
+
+
+def weekly_retention(spark, folder):
+    return audience.weekly_retention(overwrite_plays_partitions(spark, folder))
+
+
+def unusual_hours(spark, folder):
+    dates = play_lines(spark, folder).select(F.col("drop_date").alias("event_date"))
+    return audience.unusual_hours(plays_silver(spark, folder), dates)
+
+
+def shared_device_groups(spark, folder):
+    return audience.shared_device_groups(overwrite_plays_partitions(spark, folder))
+
+
+def content_heard_by_same_users(spark, folder):
+    return audience.content_heard_together(overwrite_plays_partitions(spark, folder))
+
+
 # ------------------------------------------------------------ run log
 
 

@@ -180,6 +180,25 @@ SELECT play_id, user_id, content_id, device_id, played_at, created_at, updated_a
   event_date, snapshot_date FROM play_store
 WHERE snapshot_date NOT IN (SELECT DISTINCT drop_date FROM play_lines)"""
 
+WEEKLY_RETENTION_SQL = f"""WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+  FROM ({OVERWRITE_PLAYS_PARTITIONS_SQL})),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT *, listeners / cohort_users AS retention FROM (
+  SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_users, count(*) AS listeners
+  FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY ALL)"""
+
+UNUSUAL_HOURS_SQL = f"""{PLAYS_SILVER_CTE},
+latest AS (SELECT play_id, arg_max(played_at, snapshot_date) AS played_at FROM silver GROUP BY play_id),
+grid AS (SELECT event_date, CAST(hour AS INTEGER) AS hour FROM (SELECT DISTINCT drop_date AS event_date FROM play_lines), range(24) r(hour)),
+counted AS (SELECT event_date, g.hour, count(play_id) AS plays FROM grid g
+  LEFT JOIN latest ON CAST(played_at AS DATE) = event_date AND hour(played_at) = g.hour GROUP BY ALL),
+levels AS (SELECT *, median(plays) OVER (PARTITION BY event_date) AS level FROM counted),
+seasons AS (SELECT hour, median(plays / level) AS season FROM levels WHERE level > 0 GROUP BY hour),
+due AS (SELECT event_date, hour, plays, level * coalesce(season, 0) AS expected FROM levels LEFT JOIN seasons USING (hour)),
+off AS (SELECT *, (plays - expected) / CASE WHEN expected < 1 THEN 1 ELSE sqrt(expected) END AS deviation FROM due)
+SELECT *, abs(deviation) > 6 * (SELECT median(abs(deviation)) FROM off) AS unusual FROM off"""
+
 DAILY_PLAYS_WITH_LATE_SQL = f"""{PLAYS_SILVER_CTE}
 SELECT event_date, count(*) AS plays, count(*) FILTER (WHERE event_date < snapshot_date) AS late_plays,
   CAST(sum(ms_played) AS BIGINT) AS ms_played FROM silver GROUP BY event_date"""
