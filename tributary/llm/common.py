@@ -52,12 +52,13 @@ def bounded_sample(rows: DataFrame, at_most: int, *by: str) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, at_most: int) -> DataFrame:
     """``key``, ``text`` and ``label`` of at most ``at_most`` labelled rows,
     spread over the table by a hash of their key. Nulls in any of them are left
-    out."""
+    out; of several texts or labels for one key the smallest counts."""
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
     sample = bounded_sample(known, at_most, "key")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     # The sample has at most ``at_most`` rows of two numbers, so it is sent to every executor.
-    return texts.join(F.broadcast(sample), "key").limit(at_most)
+    found = texts.join(F.broadcast(sample), "key")
+    return found.groupBy("key").agg(F.min("text").alias("text"), F.min("label").alias("label"))
 
 
 class Scratch:

@@ -15,11 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.common import bounded_sample
-
 UNDETERMINED = "und"
 _PRIMES = np.array([[0x9E3779B1, 0, 0], [0x85EBCA77, 0xC2B2AE3D, 0], [0x27D4EB2F, 0x165667B1, 0xD3A2646D]], np.uint32)
 
@@ -70,22 +68,38 @@ def fit_centroids(
     slots: int = 8192,
     rejected_share: float = 0.002,
 ) -> CentroidModel:
-    """Learn from at most ``per_language`` rows of each language (a sample
-    spread over the table by hash). Rows without text or language teach
-    nothing. ``rejected_share`` is the share of a centroid's training texts
-    that may lie beyond the distance it accepts."""
-    usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
+    """Learn from at most ``per_language`` different texts of each language,
+    those with the smallest hashes. Rows without text or language teach nothing.
+    ``rejected_share`` is the share of a centroid's training texts that may lie
+    beyond the distance it accepts.
+
+    Texts are turned into their n-gram counts where they lie; only these, of a
+    size that doesn't depend on the text, come to the driver."""
+    usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("h")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    texts: dict[str, list[str]] = {}
-    for (name,) in sorted(usable.select("lang").distinct().collect()):
-        sample = bounded_sample(usable.where(F.col("lang") == name), per_language, "text")
-        texts[name] = sorted(r.text for r in sample.collect())
-    if not texts:
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    first = usable.select("lang", "h").distinct().withColumn("at", order).where(F.col("at") <= per_language)
+    last = first.groupBy("lang").agg(F.max("h").alias("last"))  # a row for each language
+
+    @F.pandas_udf("binary")
+    def counted(texts: pd.Series) -> pd.Series:
+        def pack(t: str) -> bytes:
+            c = gram_counts(t, slots)
+            at = np.flatnonzero(c)
+            return np.concatenate([at, c[at]]).astype(np.uint32).tobytes()
+
+        return texts.map(pack)
+
+    sample = usable.join(F.broadcast(last), "lang").where("h <= last").groupBy("lang", "h").agg(F.min("text").alias("text"))
+    counts: dict[str, list[np.ndarray]] = {}
+    for r in sample.orderBy("lang", "text").select("lang", counted("text").alias("c")).collect():
+        at, n = np.frombuffer(r.c, np.uint32).reshape(2, -1)
+        counts.setdefault(r.lang, []).append(np.bincount(at, n, slots))
+    if not counts:
         return CentroidModel([], np.zeros((0, slots), np.float32), np.ones(slots, np.float32), np.zeros(0))
-    counts = {name: [gram_counts(t, slots) for t in ts] for name, ts in texts.items()}
     seen = sum((c > 0).astype(np.int64) for cs in counts.values() for c in cs)
-    total = sum(map(len, texts.values()))
+    total = sum(map(len, counts.values()))
     idf = np.log((1 + total) / (1 + seen)).astype(np.float32) + 1
     names, centres, reach = [], [], []
     for name, cs in counts.items():

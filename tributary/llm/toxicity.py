@@ -37,7 +37,9 @@ FEATURES = (
 )
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MIXED = re.compile(r"(?=\S*[0-9@$!*.\-_])(?=\S*[^\W\d_])[\w@$!*.\-]{3,40}")
+_MIXED = re.compile(r"[\w@$!*.\-]{3,40}")
+_TO_LAST_MARK = re.compile(r".*[0-9@$!*.\-_]")
+_TO_LAST_LETTER = re.compile(r".*[^\W\d_]")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 _MARKS = re.compile(r"[!-/:-@\[-`{-~]")
 _SHOUTED = re.compile(r"\b[A-ZÀ-ÖØ-Þ]{3,}\b")
@@ -52,13 +54,27 @@ class ToxicityModel:
     base_rate: float
 
 
+def mixed_words(text: str) -> Iterator[str]:
+    """Words that a letter and a digit or mark are still to come for, in pieces
+    of at most 40 characters. Takes time in proportion to the text, also where it
+    has no spaces."""
+    for run in text.split():
+        if run.isalpha() or not (mark := _TO_LAST_MARK.match(run)) or not (letter := _TO_LAST_LETTER.match(run)):
+            continue
+        until = min(mark.end(), letter.end())
+        for word in _MIXED.finditer(run):
+            if word.start() >= until:
+                break
+            yield word[0]
+
+
 def text_features(text: str, lexicon: frozenset[str]) -> list[float]:
     """The values of ``FEATURES`` for one text; all zero when it is empty."""
     plain = _LETTERS.findall(text.lower())
     hits = [i for i, w in enumerate(plain) if w in lexicon]
     near = sum(not SECOND_PERSON.isdisjoint(plain[max(0, i - _NEAR) : i + _NEAR + 1]) for i in hits)
     disguised = 0
-    for w in _MIXED.findall(text):
+    for w in mixed_words(text):
         bare = w.strip("!.*-_").lower()
         if not bare.isalpha():
             undone = re.sub(r"[^\w]|[\d_]", "", bare.translate(DISGUISES))
@@ -113,10 +129,11 @@ def fit_toxicity(
     part = F.pmod(F.xxhash64("key", F.lit(2)), F.lit(4))
     lexicon = learn_lexicon(rows.where(part < 2))
     seen = scratch.keep(
-        rows.select(part.alias("part"), F.col("label").cast("double"), feature_array(F.col("text"), lexicon).alias("f"))
+        rows.select("key", part.alias("part"), F.col("label").cast("double"), feature_array(F.col("text"), lexicon).alias("f"))
         .withColumn("features", array_to_vector("f"))
         .drop("f")
-        .coalesce(1)
+        .repartition(1)  # short rows by now
+        .sortWithinPartitions("key")
     )
     counts = {r.part: (r.n, r.bad) for r in seen.groupBy("part").agg(F.count("*").alias("n"), F.sum("label").alias("bad")).collect()}
     n, bad = (sum(c[i] for c in counts.values()) for i in (0, 1))
