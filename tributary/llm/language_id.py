@@ -69,7 +69,7 @@ def fit_centroids(
     rejected_share: float = 0.002,
 ) -> CentroidModel:
     """Learn from at most ``per_language`` different texts of each language,
-    those with the smallest hashes. Rows without text or language teach nothing.
+    spread over the table by hash. Rows without text or language teach nothing.
     ``rejected_share`` is the share of a centroid's training texts that may lie
     beyond the distance it accepts.
 
@@ -78,9 +78,8 @@ def fit_centroids(
     usable = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("h")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    first = usable.select("lang", "h").distinct().withColumn("at", order).where(F.col("at") <= per_language)
-    last = first.groupBy("lang").agg(F.max("h").alias("last"))  # a row for each language
+    # A row for each language: the part of its different texts that holds about twice as many as wanted.
+    part = usable.groupBy("lang").agg((2 * per_language / F.approx_count_distinct("h")).alias("part"))
 
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
@@ -91,7 +90,10 @@ def fit_centroids(
 
         return texts.map(pack)
 
-    sample = usable.join(F.broadcast(last), "lang").where("h <= last").groupBy("lang", "h").agg(F.min("text").alias("text"))
+    some = usable.join(F.broadcast(part), "lang").where(F.pmod("h", F.lit(2**32)) < F.col("part") * 2**32)
+    different = some.groupBy("lang", "h").agg(F.min("text").alias("text"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    sample = different.withColumn("at", order).where(F.col("at") <= per_language)
     counts: dict[str, list[np.ndarray]] = {}
     for r in sample.orderBy("lang", "text").select("lang", counted("text").alias("c")).collect():
         at, n = np.frombuffer(r.c, np.uint32).reshape(2, -1)
