@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_file
 
 MARK = "▁"
-#: Words whose pieces a task remembers, and characters that it cuts at a time.
-_REMEMBERED = 250_000
+#: Words whose pieces a task remembers, their characters at most, and characters
+#: that it cuts at a time. In text without spaces a word is a whole passage, which
+#: hardly comes again.
+_REMEMBERED, _WORD = 250_000, 48
 _CUT = 2_000_000
 
 
@@ -205,6 +207,9 @@ def _encode(model: PieceModel, texts: list[str]) -> Iterator[np.ndarray]:
     known.update(segment_words(model, new, allowed))
     for words in cut:
         yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+    for w in new:
+        if len(w) > _WORD:
+            del known[w]
 
 
 def _encode_all(model: PieceModel, texts: pd.Series) -> list[np.ndarray]:

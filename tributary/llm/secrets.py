@@ -145,42 +145,52 @@ class TrigramIndex:
         return sorted(found)
 
 
+def _search(texts: list[str], rules: tuple[Rule, ...]) -> list[list[tuple[int, int, int]]]:
+    """For each text the spans of its secrets: start, number of the rule, end."""
+    queries = [trigram_query(r.pattern) for r in rules]
+    index = TrigramIndex(texts, frozenset(t for q in queries for group in q for t in group))
+    spans: list[list] = [[] for _ in texts]
+    for order, (rule, query) in enumerate(zip(rules, queries)):
+        pattern = re.compile(rule.pattern, re.ASCII)
+        for i in index.candidates(query):
+            for m in pattern.finditer(texts[i]):
+                if m.end(rule.group) - m.start(rule.group) >= rule.least:
+                    spans[i].append((m.start(), order, m.end()))
+    return [sorted(found) for found in spans]
+
+
 def find_secrets(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
     """For each text an array of ``(kind, start, end)``: its secrets by start,
     then by the rules' order. Positions count characters from 0; the end is
     exclusive. Matches of one rule don't overlap. Null counts as empty."""
-    queries = [trigram_query(r.pattern) for r in rules]
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        compiled = [re.compile(r.pattern, re.ASCII) for r in rules]
-        wanted = frozenset(t for q in queries for group in q for t in group)
-        for batch in batches:
-            texts = batch.tolist()
-            index = TrigramIndex(texts, wanted)
-            spans: list[list] = [[] for _ in texts]
-            for order, (rule, pattern, query) in enumerate(zip(rules, compiled, queries)):
-                for i in index.candidates(query):
-                    for m in pattern.finditer(texts[i]):
-                        if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                            spans[i].append((m.start(), order, m.end()))
-            yield pd.Series(
-                [[{"kind": rules[o].kind, "start": s, "end": e} for s, o, e in sorted(found)] for found in spans],
-                dtype=object,
-            )
+    def scan(texts: pd.Series) -> pd.Series:
+        found = _search(texts.tolist(), rules)
+        return pd.Series([[{"kind": rules[o].kind, "start": s, "end": e} for s, o, e in spans] for spans in found], dtype=object)
 
     return scan(F.coalesce(text, F.lit("")))
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every span, and spans that overlap as one, replaced by
-    ``mark``; unchanged (null included) where there is none."""
+def without(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
+    """``text`` with its spans replaced; those that overlap count as one."""
+    parts, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redact(text: Column, rules: tuple[Rule, ...] = DEFAULT_RULES, mark: str = "[secret]") -> Column:
+    """A struct for each text: ``text`` with every secret replaced by ``mark``,
+    and ``found``, the number of secrets. Null stays null, with none found."""
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"])
-        return F.struct(out.alias("out"), F.greatest(span["end"], done["at"]).alias("at"))
+    @F.pandas_udf("text string, found int")
+    def clean(texts: pd.Series) -> pd.DataFrame:
+        given = texts.tolist()
+        found = _search(given, rules)
+        return pd.DataFrame({"text": [without(t, s, mark) if s else t for t, s in zip(given, found)], "found": [len(s) for s in found]})
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    none = F.struct(text.alias("text"), F.lit(0).alias("found"))
+    return F.when(text.isNull(), none).otherwise(clean(F.coalesce(text, F.lit(""))))
