@@ -19,7 +19,8 @@ TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the labels' model finds toxic."""
+    """Leave out documents that the labels' model finds toxic. Null and empty
+    texts are scored as empty ones, which stay unless most labelled ones are toxic."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     common.use_text_batches(spark)
     model = toxicity.fit_toxicity(docs, labels)
@@ -39,22 +40,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark; the documents stay."""
+    """Replace every secret by a mark; the documents stay. A null text has none."""
     common.use_text_batches(spark)
-    found = docs.select(*COLUMNS, secrets.find_secrets(F.col("text")).alias("spans"))
-    clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    done = docs.select(*COLUMNS, secrets.redact(F.col("text")).alias("r"))
+    length = F.when(F.col("r.found") > 0, F.length("r.text").cast("long")).otherwise(F.col("n_chars"))
+    return done.withColumns({"text": F.col("r.text"), "n_chars": length}).select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents, some of them twice, so that each source has its share."""
+    """Take documents, some of them twice, so that each source has its share. Those
+    without a source are one more source; those without words are taken as they come."""
     size = F.coalesce(F.regexp_count("text", F.lit(common.WORD)), F.lit(0))
     mixed, _, _ = mixing.mix_sources(docs.select(*COLUMNS), F.array("source"), size, ["doc_id", "text"], queries.source_weights(docs))
     return mixed.where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as SentencePiece ids, and whether they decode to its text."""
+    """Each document as SentencePiece ids, and whether they decode to its text. A
+    null text has no ids, an empty one an empty list."""
     common.use_text_batches(spark)
     both = pieces.encode_and_decode(pieces.load_pieces(), F.col("text"))
     same = F.col("r.decoded").eqNullSafe(F.translate("text", pieces.MARK, " "))
