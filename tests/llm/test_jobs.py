@@ -134,4 +134,4 @@ def test_each_stage_works_on_what_is_left(spark, data_dir):
     assert "the [secret] was shared by them" in {r.text for r in clean}
     assert not any(secrets._search([r.text for r in clean if r.text], secrets.DEFAULT_RULES))
     assert {r.doc_id for r in mixed} <= {r.doc_id for r in clean} and len(cut) == len(mixed)
-    assert all(r.decodes for r in cut if r.text and "  " not in r.text)
+    assert all(r.decodes for r in cut if r.pieces is not None)

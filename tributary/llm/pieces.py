@@ -207,9 +207,8 @@ def _encode(model: PieceModel, texts: list[str]) -> Iterator[np.ndarray]:
     known.update(segment_words(model, new, allowed))
     for words in cut:
         yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-    for w in new:
-        if len(w) > _WORD:
-            del known[w]
+    for w in [w for w in new if len(w) > _WORD]:
+        del known[w]
 
 
 def _encode_all(model: PieceModel, texts: pd.Series) -> list[np.ndarray]:

@@ -11,7 +11,7 @@ pattern itself. A rule whose pattern demands no trigram searches every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from functools import cache
 from itertools import product
 from re import _constants as op
 from re import _parser as patterns
@@ -66,6 +66,7 @@ DEFAULT_RULES = (
 Query = list[frozenset[bytes]]  # all of the groups; of each group, any trigram
 
 
+@cache
 def trigram_query(pattern: str) -> Query:
     """The trigrams (of the lower-cased UTF-8 bytes) that every match holds."""
     groups: Query = []
