@@ -60,6 +60,12 @@ def _erase_streamed(spark: SparkSession, path: str, theirs: Column) -> list[tupl
     return out
 
 
+def _erase_feeds(spark: SparkSession, path: str, theirs: Column) -> list[tuple]:
+    """The same for all feeds of changes together, which hold several snapshots each."""
+    parts = _erase_partitions(spark, path, theirs, False, "feed")
+    return [(None, sum(p[1] for p in parts), sum(p[2] for p in parts))]
+
+
 def _erase_history(spark: SparkSession, path: str, theirs: Column) -> list[tuple]:
     """Republish the history without the user, and rewrite copies of it that
     interrupted runs left behind."""
@@ -92,6 +98,9 @@ def erase_user(spark: SparkSession, warehouse: Warehouse, user: int) -> DataFram
                 lambda p, dated=contract is PLAYS: _erase_partitions(spark, p, typed, False) if dated else _erase_history(spark, p, typed),
             ),
         }
+        # What readers of changes were told, and each feed of changes.
+        layers[f"announced_{feed}"] = (warehouse.announced(feed), lambda p: _erase_partitions(spark, p, typed, False))
+        layers[f"changes_{feed}"] = (warehouse.changes(feed), lambda p: _erase_feeds(spark, p, typed))
         for layer, (path, erase) in layers.items():
             if fs.exists(path):
                 done += [(layer, snapshot, removed, kept) for snapshot, removed, kept in erase(path)]

@@ -55,6 +55,17 @@ class Warehouse:
     def quarantine(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 
+    def announced(self, feed: str) -> str:
+        """Silver as readers of its changes were last told."""
+        return f"{self.root}/announced/{feed}"
+
+    def changes(self, feed: str) -> str:
+        """Feeds of changes, numbered upwards."""
+        return f"{self.root}/changes/{feed}"
+
+    def facts(self, name: str) -> str:
+        return f"{self.root}/facts/{name}"
+
 
 def check_stage(stage: str | None) -> str:
     s = "all" if stage is None else stage

@@ -34,7 +34,7 @@ from tributary.operators.quality import (
     split_valid,
     tag_rejects,
 )
-from tributary.plans import audience, corrections, erasure, reports
+from tributary.plans import audience, corrections, downstream, erasure, reports
 from tributary.plans.ingest import (
     SILVER_PLAY_COLUMNS,
     Warehouse,
@@ -493,17 +493,42 @@ def write_quarantine_users(spark, folder):
     return read_quarantine(spark, wh.quarantine(USERS.name), USERS)
 
 
-def overwrite_plays_partitions(spark, folder):
-    lines = play_lines(spark, folder)
+def _store_plays(spark, folder, wh: Warehouse) -> list[str]:
+    """Put the stored plays into a warehouse; returns their snapshots."""
     store = table(spark, folder, "play_store").select(*SILVER_PLAY_COLUMNS)
+    dates = drop_dates(store.withColumnRenamed("snapshot_date", "drop_date"))
+    overwrite_partitions(store, wh.silver(PLAYS.name), dates)
+    return dates
+
+
+def overwrite_plays_partitions(spark, folder):
     wh = _warehouse(spark, "overwrite-plays")
-    path = wh.silver(PLAYS.name)
-    stored_dates = drop_dates(store.withColumnRenamed("snapshot_date", "drop_date"))
-    overwrite_partitions(store, path, stored_dates)
-    overwrite_partitions(plays_silver(spark, folder), path, drop_dates(lines))
+    _store_plays(spark, folder, wh)
+    overwrite_partitions(plays_silver(spark, folder), wh.silver(PLAYS.name), drop_dates(play_lines(spark, folder)))
     return read_silver_plays(spark, wh)
 
 
+def plays_change_feed(spark, folder):
+    """Announce the stored plays, ingest every drop, and announce what that
+    changed."""
+    lines = play_lines(spark, folder)
+    wh, dates = _warehouse(spark, "change-feed"), drop_dates(lines)
+    downstream.announce_changes(spark, wh, _store_plays(spark, folder, wh))
+    ingest_events(spark, lines, wh, dates, "all")
+    return downstream.announce_changes(spark, wh, dates)
+
+
+def publish_listening_fact(spark, folder):
+    """Ingest both feeds beside the stored plays and users, then publish each
+    play with its user's state."""
+    plays, users = play_lines(spark, folder), user_lines(spark, folder)
+    wh = _users_warehouse(spark, folder, "listening-fact")
+    _store_plays(spark, folder, wh)
+    ingest_events(spark, plays, wh, drop_dates(plays), "all")
+    ingest_dimension(spark, users, wh, drop_dates(users), "all")
+    return downstream.publish_listening_facts(spark, wh, load_dimension(spark, wh.silver(USERS.name)))
+
+
 def land_users_bronze(spark, folder):
     lines = user_lines(spark, folder)
     wh = _warehouse(spark, "land-users")
@@ -548,8 +573,7 @@ def erase_user(spark, folder):
     load-test account from all of it."""
     plays, users = play_lines(spark, folder), user_lines(spark, folder)
     wh = _users_warehouse(spark, folder, "erase-user")
-    store = table(spark, folder, "play_store").select(*SILVER_PLAY_COLUMNS)
-    overwrite_partitions(store, wh.silver(PLAYS.name), drop_dates(store.withColumnRenamed("snapshot_date", "drop_date")))
+    _store_plays(spark, folder, wh)
     ingest_events(spark, plays, wh, drop_dates(plays), "all")
     ingest_dimension(spark, users, wh, drop_dates(users), "all")
     return erasure.erase_user(spark, wh, ERASED_USER)

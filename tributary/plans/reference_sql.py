@@ -180,6 +180,13 @@ SELECT play_id, user_id, content_id, device_id, played_at, created_at, updated_a
   event_date, snapshot_date FROM play_store
 WHERE snapshot_date NOT IN (SELECT DISTINCT drop_date FROM play_lines)"""
 
+PLAYS_CHANGE_FEED_SQL = f"""WITH after AS ({OVERWRITE_PLAYS_PARTITIONS_SQL}),
+before AS (SELECT play_id, user_id, content_id, device_id, played_at, created_at, updated_at, ms_played, event_date, snapshot_date FROM play_store),
+changed AS ((SELECT *, true AS is_new FROM (FROM after EXCEPT FROM before)) UNION ALL (SELECT *, false FROM (FROM before EXCEPT FROM after))),
+sides AS (SELECT *, count(*) OVER (PARTITION BY snapshot_date, play_id) AS n FROM changed)
+SELECT snapshot_date, play_id, CASE WHEN n = 2 THEN 'update' WHEN is_new THEN 'insert' ELSE 'delete' END AS change,
+  user_id, content_id, device_id, played_at, created_at, updated_at, ms_played, event_date FROM sides WHERE is_new OR n = 1"""
+
 WEEKLY_RETENTION_SQL = f"""WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
   FROM ({OVERWRITE_PLAYS_PARTITIONS_SQL})),
 cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
@@ -450,3 +457,10 @@ agg AS (SELECT feed, snapshot_date,
   FROM req GROUP BY ALL)
 SELECT feed, snapshot_date, CASE WHEN landed AND conformed THEN 'none' WHEN landed THEN 'silver' ELSE 'all' END AS next_stage,
   last_run_id, runs FROM agg"""
+
+PUBLISH_LISTENING_FACT_SQL = f"""WITH latest AS (SELECT * FROM ({OVERWRITE_PLAYS_PARTITIONS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY play_id ORDER BY snapshot_date DESC) = 1),
+versions AS ({BACKFILL_USER_HISTORY_SQL})
+SELECT play_id, p.user_id, content_id, device_id, played_at, ms_played, CAST(played_at AS DATE) AS event_date, snapshot_date,
+  country, plan_tier, valid_from AS version_valid_from
+FROM latest p LEFT JOIN versions v ON v.user_id = p.user_id AND valid_from <= played_at AND (valid_to IS NULL OR valid_to > played_at)"""

@@ -394,8 +394,9 @@ def orphan_plays(silver: DataFrame, history_df: DataFrame) -> DataFrame:
     return per_user.join(known, "user_id", "left_anti")
 
 
-def plays_with_user_version(silver: DataFrame, history_df: DataFrame) -> DataFrame:
-    """Attach the user's version in effect when each play happened.
+def with_user_version(plays: DataFrame, history_df: DataFrame, spread_by: list[str], counted: DataFrame | None = None) -> DataFrame:
+    """``plays`` with the country, plan and start of the user's version in effect
+    when each happened; null when there was none.
 
     An as-of join: equality on ``user_id`` plus ``valid_from <= played_at <
     valid_to``. Hot users are salted (see ``operators.skew``) so a user with a
@@ -407,14 +408,16 @@ def plays_with_user_version(silver: DataFrame, history_df: DataFrame) -> DataFra
         F.col("valid_from").alias("version_valid_from"),
         F.col("valid_to").alias("__valid_to"),
     )
-    plays = silver.select("snapshot_date", "play_id", "user_id", "played_at", "ms_played")
     cond = (F.col("version_valid_from") <= F.col("played_at")) & (
         F.col("__valid_to").isNull() | (F.col("__valid_to") > F.col("played_at"))
     )
-    joined = salted_join(
-        plays, versions, "user_id", cond, "left", spread_by=["snapshot_date", "play_id"]
-    )
-    return joined.select(
+    return salted_join(plays, versions, "user_id", cond, "left", spread_by=spread_by, counted=counted).drop("__valid_to")
+
+
+def plays_with_user_version(silver: DataFrame, history_df: DataFrame) -> DataFrame:
+    """Attach the user's version in effect when each play happened."""
+    plays = silver.select("snapshot_date", "play_id", "user_id", "played_at", "ms_played")
+    return with_user_version(plays, history_df, ["snapshot_date", "play_id"]).select(
         "snapshot_date", "play_id", "user_id", "played_at", "ms_played",
         "country", "plan_tier", "version_valid_from",
     )
