@@ -2,8 +2,9 @@
 
 import hashlib
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -61,3 +62,57 @@ def add_one(texts, learn):
     c = Counter(w for ws, use in zip(tokens, learn) if use for w in ws)
     n, v = sum(c.values()), len(c)
     return [(len(ws), sum(w in c for w in ws), n, sum(math.log10((c[w] + 1) / (n + v + 1)) for w in ws)) for ws in tokens]
+
+
+def pitman_yor(texts, learn, sweeps=60, burn_in=20, strength=1.0, new_word=0.9):
+    """log10 probabilities of texts under restaurants of one word before and a
+    shared parent, with each customer taken out and seated again in turn."""
+    rng = random.Random(2)
+    pairs = [list(zip(["", *w], [*w, ""])) for w in (WORD.findall(t.translate(UPPER)) for t in texts)]
+    customers = [p for ps, taught in zip(pairs, learn) if taught for p in ps]
+    share = lambda c: min(0.95, max(0.05, c[1] / max(1, c[1] + 2 * c[2])))
+    counts, followed = Counter(customers), Counter(w for _, w in set(customers))
+    d, d0, words = share(Counter(counts.values())), share(Counter(followed.values())), len(followed)
+    rooms = defaultdict(list)  # (restaurant, dish) to the sizes of its tables; None is the parent
+    tables, seated = Counter(), Counter()
+
+    def likely(b, w):
+        own = sum(rooms[b, w]) - (d0 if b is None else d) * len(rooms[b, w])
+        base = (new_word if w not in followed else (1 - new_word) / words) if b is None else likely(None, w)
+        return (own + (strength + (d0 if b is None else d) * tables[b]) * base) / (strength + seated[b])
+
+    def enter(b, w):
+        disc, at = (d0 if b is None else d), rooms[b, w]
+        base = (1 - new_word) / words if b is None else likely(None, w)
+        pick = rng.choices(range(len(at) + 1), [*(n - disc for n in at), (strength + disc * tables[b]) * base])[0]
+        seated[b] += 1
+        if pick < len(at):
+            at[pick] += 1
+        else:
+            at.append(1)
+            tables[b] += 1
+            if b is not None:
+                enter(None, w)
+
+    def leave(b, w):
+        at = rooms[b, w]
+        pick = rng.choices(range(len(at)), at)[0]
+        at[pick] -= 1
+        seated[b] -= 1
+        if not at[pick]:
+            at.pop(pick)
+            tables[b] -= 1
+            if b is not None:
+                leave(None, w)
+
+    for p in customers:
+        enter(*p)
+    mean = defaultdict(float)
+    for sweep in range(sweeps):
+        for p in customers:
+            leave(*p)
+            enter(*p)
+        if sweep >= burn_in:
+            for p in {p for ps in pairs for p in ps}:
+                mean[p] += likely(*p) / (sweeps - burn_in)
+    return [sum(math.log10(mean[p]) for p in ps) for ps in pairs]

@@ -2,16 +2,18 @@
 
 Each context (the word before) is a restaurant; the words that follow it are
 its customers, and customers at one table eat the same dish, the word. Each
-table is a customer of the parent restaurant, which all contexts share, so
-words seen after one context become likelier after all. Every word has a
-restaurant of its own.
+table is a customer of the parent restaurant, which all contexts share and
+where customers sit at tables likewise, so words seen after one context become
+likelier after all. Every word has a restaurant of its own.
 
 The seating is sampled by Gibbs sweeps: the customers of a dish leave their
 restaurant and are seated anew, each at an old table or a new one, given
 everybody else. Pairs of context and dish only meet in the totals of their
-context and of their dish, so Spark samples them in parallel and brings the
-totals up to date between rounds. A single customer always has one table, so
-only pairs that occur more than once are sampled.
+context and of their dish, so Spark samples them in parallel. After each round
+it brings the totals up to date and seats the parent's customers. The seating
+after each round but the first is a sample, and a word's probability is the
+average of its probabilities in the samples. A single customer always has one
+table, so only pairs that occur more than once are sampled.
 
 Words outside the training vocabulary are one event, so that the probabilities
 of the known words and of this event sum to one in every context.
@@ -40,30 +42,33 @@ _NEW_WORD = 0.9
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Customers and tables, by context or in total, and the parent's numbers."""
+    """The parent's customers, tables and dishes, and the numbers that rule the seating."""
 
-    customers: np.ndarray | float
-    tables: np.ndarray | float
+    customers: float
+    tables: float
     words: int
     discount: float
     shared_discount: float
     strength: float = 1.0
 
-    def shared(self, n: np.ndarray | Column) -> np.ndarray | Column:
-        """The parent's probability of words with ``n`` tables in all contexts;
-        ``n`` is at least the parent's discount."""
-        new = (self.strength + self.shared_discount * self.words) * (1 - _NEW_WORD) / max(1, self.words)
-        return (n - self.shared_discount + new) / float(self.strength + np.sum(self.tables))
+    def new_dish(self) -> float:
+        """The weight of a new table in the parent for one known word."""
+        return (self.strength + self.shared_discount * self.tables) * (1 - _NEW_WORD) / max(1, self.words)
+
+    def shared(self, seated: np.ndarray | Column) -> np.ndarray | Column:
+        """The parent's probability of words; ``seated`` is their customers there
+        less the discount for each of their tables."""
+        return (seated + self.new_dish()) / (self.strength + self.customers)
 
     def unknown(self) -> float:
-        return float((self.strength + self.shared_discount * self.words) * _NEW_WORD / (self.strength + np.sum(self.tables)))
+        return (self.strength + self.shared_discount * self.tables) * _NEW_WORD / (self.strength + self.customers)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng) -> tuple[np.ndarray, np.ndarray]:
     """Seat the customers of many dishes one after another; ``new`` is the
     weight of a new table. Returns the tables and the log weight that corrects
-    for seating them in turn. Among many customers, a sixteenth of those
-    already seated come in together."""
+    for seating them in turn. Once 32 are seated, a sixteenth of their number
+    comes in together, which changes the mean number of tables by less than 3%."""
     tables, seated, weight = np.ones(len(customers)), np.ones(len(customers)), np.zeros(len(customers))
     at = np.flatnonzero(customers > 1)
     while len(at):
@@ -76,36 +81,52 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng) -> tuple[
     return tables, weight
 
 
-def _sample(totals: Restaurants, sweeps: int, burn_in: int):
-    """Sweeps over pairs of context and word; returns them with their average
-    number of tables."""
+def _sweep(customers: np.ndarray, new: np.ndarray, discount: float, rng, sweeps: int) -> np.ndarray:
+    """The tables of each dish after so many sweeps."""
+    tables, old = seat(customers, new, discount, rng)
+    for _ in range(sweeps - 1):
+        made, weight = seat(customers, new, discount, rng)
+        taken = np.log(rng.random(len(customers))) < weight - old
+        tables, old = np.where(taken, made, tables), np.where(taken, weight, old)
+    return tables
+
 
-    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _TOGETHER:
-                yield pd.concat(held)
-                held = []
-        if held:
+def _together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _TOGETHER:
             yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+def _sample(model: Restaurants, sweeps: int, counts: bool):
+    """Seats the customers of pairs of context and word. ``total`` adds up
+    their tables in the samples, of which this is one if it ``counts``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in together(batches):
-            if not len(batch):
-                continue
-            c = batch.n.to_numpy(float)
+        for batch in filter(len, _together(batches)):
             rng = np.random.default_rng(int(batch.word.iloc[0]) & 0x7FFFFFFF)
-            others = np.maximum((batch.word_tables - batch.tables).to_numpy(), totals.shared_discount)
-            new = (totals.strength + totals.discount * batch.before_tables.to_numpy()) * totals.shared(others)
-            t, old, mean = np.ones(len(c)), np.full(len(c), -np.inf), np.zeros(len(c))
-            for sweep in range(burn_in + sweeps):
-                made, weight = seat(c, new, totals.discount, rng)
-                taken = np.log(rng.random(len(c))) < weight - old
-                t, old = np.where(taken, made, t), np.where(taken, weight, old)
-                if sweep >= burn_in:
-                    mean += t / sweeps
-            yield pd.DataFrame({"before": batch.before, "word": batch.word, "n": batch.n, "tables": mean})
+            others = (batch.word_tables - batch.tables).to_numpy(float)  # the parent's customers from elsewhere
+            apart = others - model.shared_discount * np.minimum(batch.word_shared.to_numpy(), others)
+            new = (model.strength + model.discount * batch.before_tables.to_numpy()) * model.shared(apart)
+            tables = _sweep(batch.n.to_numpy(float), new, model.discount, rng, sweeps)
+            yield batch[["before", "word", "n"]].assign(tables=tables, total=batch.total + counts * tables)
+
+    return run
+
+
+def _seat_shared(model: Restaurants, sweeps: int):
+    """Seats the parent's customers: the tables of each word in all contexts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, _together(batches)):
+            rng = np.random.default_rng(int(batch.word.iloc[0]) & 0x7FFFFFFF)
+            customers = batch.tables.to_numpy(float)
+            tables = _sweep(customers, np.full(len(batch), model.new_dish()), model.shared_discount, rng, sweeps)
+            yield batch.assign(shared=np.minimum(tables, customers))
 
     return run
 
@@ -123,10 +144,11 @@ def _tokens(docs: DataFrame, learn: Column, key: str, text: str) -> DataFrame:
     ).select("key", "same", "taught", F.inline(F.arrays_zip(F.concat("words", end).alias("word"), F.concat(end, "words").alias("before"))))
 
 
-def _with_totals(pairs: DataFrame, totals: dict[str, DataFrame], customers: int) -> DataFrame:
-    """``pairs`` with the customers and tables of their context and their word."""
+def _with_totals(pairs: DataFrame, totals: dict[str, DataFrame], customers: int, *names: str) -> DataFrame:
+    """``pairs`` with the customers of their context and their word, and the
+    columns ``names`` of these totals where they have them."""
     for side, table in totals.items():
-        named = table.select(side, F.col("n").alias(f"{side}_n"), F.col("tables").alias(f"{side}_tables"))
+        named = table.select(side, *(F.col(c).alias(f"{side}_{c}") for c in ("n", *names) if c in table.columns))
         frequent = F.col(f"{side}_n") > customers / HEAD
         head = named.where(frequent)
         rare = pairs.join(F.broadcast(head.select(side)), side, "left_anti")
@@ -136,7 +158,7 @@ def _with_totals(pairs: DataFrame, totals: dict[str, DataFrame], customers: int)
 
 def score_texts(
     docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text",
-    rounds: int = 3, sweeps: int = 4, burn_in: int = 3,
+    samples: int = 3, sweeps: int = 5,
 ) -> DataFrame:
     """Learn from the rows where ``learn`` (a condition on ``docs``) is true
     and score all rows. One row per row of ``docs``: its key, ``n_tokens``,
@@ -157,31 +179,57 @@ def score_texts(
     n_train = found.n
 
     single = pairs.where("n < 2").select("before", "word", "n", n.cast("double").alias("tables"))
-    seated = pairs.where("n > 1").select("before", "word", "n", F.lit(1.0).alias("tables"))
+    seated = pairs.where("n > 1").select("before", "word", "n", F.lit(1.0).alias("tables"), F.lit(0.0).alias("total"))
     summed = lambda rows, side: rows.groupBy(side).agg(F.sum("n").alias("n"), F.sum("tables").alias("tables"))
     settled = {side: scratch.keep(summed(single, side)) for side in ("before", "word")}
-    count_up = lambda: {side: scratch.keep(summed(settled[side].union(summed(seated, side)), side)) for side in settled}
-    all_tables = lambda: totals["word"].agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
 
-    totals = count_up()
-    spread = totals["word"].agg(number(n > 0).alias("words"), number(F.col("tables") == 1).alias("one"), number(F.col("tables") == 2).alias("two")).first()
+    # What each sample says of a context (its tables) and of a word (its customers in the
+    # parent less the discount) is remembered beside the totals, in a column a sample.
+    sampled: dict[str, Restaurants] = {}
+
+    def count_up(side: str) -> DataFrame:
+        rows = settled[side].union(summed(seated, side))
+        if sampled:
+            earlier = totals[side].select(side, F.lit(0).alias("n"), F.lit(0.0).alias("tables"), *sampled)
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        return rows.groupBy(side).agg(F.sum("n").alias("n"), F.sum("tables").alias("tables"), *(F.max(c).alias(c) for c in sampled))
+
+    one_table = F.least("tables", F.lit(1.0)).alias("shared")
+    totals = {"before": scratch.keep(count_up("before")), "word": scratch.keep(count_up("word").select("*", one_table))}
+    spread = totals["word"].agg(
+        number(n > 0).alias("words"), number(F.col("tables") == 1).alias("one"), number(F.col("tables") == 2).alias("two"),
+        F.coalesce(F.sum("tables"), F.lit(0.0)).alias("tables"),
+    ).first()
     share = lambda r: float(min(0.95, max(0.05, r.one / max(1.0, r.one + 2 * r.two))))
-    model = Restaurants(n_train, all_tables(), spread.words, share(found), share(spread))
-    for i in range(rounds):
+    model = Restaurants(spread.tables, spread.words, spread.words, share(found), share(spread))
+
+    for i in range(samples + 1):
         last = [*totals.values(), *([seated] if i else [])]
-        sampled = _with_totals(seated, totals, n_train).mapInPandas(_sample(model, sweeps, burn_in), "before long, word long, n long, tables double")
-        seated = scratch.keep(sampled)
-        totals = count_up()
+        joined = _with_totals(seated, totals, n_train, "tables", "shared")
+        seated = scratch.keep(joined.mapInPandas(_sample(model, sweeps, i > 0), "before long, word long, n long, tables double, total double"))
+        now = {side: count_up(side) for side in settled}
+        columns = ["word long", "n long", *(f"{c} double" for c in ("tables", *sampled, "shared"))]
+        now["word"] = now["word"].mapInPandas(_seat_shared(model, sweeps), ", ".join(columns))
+        if i:
+            now["before"] = now["before"].withColumn(f"sample_{i}", F.col("tables"))
+            now["word"] = now["word"].withColumn(f"sample_{i}", F.col("tables") - model.shared_discount * F.col("shared"))
+        totals = {side: scratch.keep(table) for side, table in now.items()}
         scratch.drop(*last)
-        model = replace(model, tables=all_tables())
+        parent = totals["word"].agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("shared"), F.lit(0.0))).first()
+        model = replace(model, customers=parent[0], tables=parent[1])
+        if i:
+            sampled[f"sample_{i}"] = model
+
+    def from_parent(name: str, model: Restaurants) -> Column:
+        known = F.when(F.col("word_n") > 0, model.shared(F.col(f"word_{name}"))).otherwise(model.unknown())
+        return (model.strength + model.discount * F.col(f"before_{name}")) * known
 
     own = F.greatest(n - model.discount * F.col("tables"), F.lit(0.0))
-    to_parent = model.strength + model.discount * F.col("before_tables")
-    seen = F.col("word_n") > 0
-    shared = F.when(seen, model.shared(F.col("word_tables"))).otherwise(model.unknown())
+    passed_on = sum(from_parent(name, m) for name, m in sampled.items()) / samples
     pair = F.xxhash64("before", "word").alias("pair")
-    likely = _with_totals(single.union(seated), totals, n_train).select(
-        pair, F.col("word_n").alias("count"), F.log10((own + to_parent * shared) / (model.strength + F.col("before_n"))).alias("score")
+    averaged = single.union(seated.select("before", "word", "n", F.col("total") / samples))
+    likely = _with_totals(averaged, totals, n_train, *sampled).select(
+        pair, F.col("word_n").alias("count"), F.log10((own + passed_on) / (model.strength + F.col("before_n"))).alias("score")
     )
     token = {
         "tokens": F.lit(1), "known": (F.col("count") > 0).cast("int"),
