@@ -25,6 +25,8 @@ from tributary.llm.links import group_links, spanning_links
 
 #: Vectors in a block, and in an interval that is compared in full.
 BLOCK, LEAF = 1024, 256
+#: Log2 of the neighbouring blocks that make up one side of a square.
+SIDE = 3
 
 
 def principal_axes(vectors: np.ndarray, n: int) -> np.ndarray:
@@ -80,40 +82,41 @@ def _blocks(axes: np.ndarray, kind: type):
     return run
 
 
-def _join_blocks(axes: np.ndarray, kind: type, cosine: float):
-    """For each pair of blocks: how many vectors each of theirs is linked with,
-    and links that keep their groups together."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples():
-                ids, other = np.asarray(r.nodes), np.asarray(r.other_nodes)
-                copies, other_copies = np.asarray(r.copies), np.asarray(r.other_copies)
-                a = _unit(np.frombuffer(r.data, kind).reshape(len(ids), -1))
-                b = _unit(np.frombuffer(r.other_data, kind).reshape(len(other), -1))
-                same = r.block == r.other
-                links, other_links, ends = np.zeros(len(ids), int), np.zeros(len(other), int), []
-                for x, y in join_intervals(a, b, a @ axes, b @ axes, cosine):
-                    if same:
-                        x, y = x[x != y], y[x != y]
-                    links += np.bincount(x, other_copies[y], len(ids)).astype(int)
-                    if not same:
-                        other_links += np.bincount(y, copies[x], len(other)).astype(int)
-                    ends.append(spanning_links(ids[x], other[y]))
-                a_end, b_end = map(np.concatenate, zip(*ends)) if ends else (ids[:0], ids[:0])
-                a_end, b_end = spanning_links(a_end, b_end)
-                one, two = links > 0, other_links > 0
-                yield pd.DataFrame({
-                    "a": np.concatenate([a_end, ids[one], other[two]]),
-                    "b": np.concatenate([b_end, ids[one], other[two]]),
-                    "links": np.concatenate([np.zeros(len(a_end), int), links[one], other_links[two]]),
-                })
+def _join_square(axes: np.ndarray, kind: type, cosine: float):
+    """For the blocks of one square, each with those it is to be compared with
+    (``others``): how many vectors each vector is linked with, and links that
+    keep their groups together."""
+
+    def run(square: pd.DataFrame) -> pd.DataFrame:
+        held, found = {r.block: r for r in square.itertuples()}, []
+        unit = {k: _unit(np.frombuffer(r.data, kind).reshape(len(r.nodes), -1)) for k, r in held.items()}
+        place = {k: u @ axes for k, u in unit.items()}
+        for block, other in ((k, o) for k, r in held.items() for o in r.others):
+            ids, other_ids = np.asarray(held[block].nodes), np.asarray(held[other].nodes)
+            copies, other_copies = np.asarray(held[block].copies), np.asarray(held[other].copies)
+            links, other_links, ends = np.zeros(len(ids), int), np.zeros(len(other_ids), int), []
+            for x, y in join_intervals(unit[block], unit[other], place[block], place[other], cosine):
+                if block == other:
+                    x, y = x[x != y], y[x != y]
+                else:
+                    other_links += np.bincount(y, copies[x], len(other_ids)).astype(int)
+                links += np.bincount(x, other_copies[y], len(ids)).astype(int)
+                ends.append(spanning_links(ids[x], other_ids[y]))
+            a_end, b_end = map(np.concatenate, zip(*ends)) if ends else (ids[:0], ids[:0])
+            a_end, b_end = spanning_links(a_end, b_end)
+            one, two = links > 0, other_links > 0
+            found.append(pd.DataFrame({
+                "a": np.concatenate([a_end, ids[one], other_ids[two]]),
+                "b": np.concatenate([b_end, ids[one], other_ids[two]]),
+                "links": np.concatenate([np.zeros(len(a_end), int), links[one], other_links[two]]),
+            }))
+        return pd.concat(found)
 
     return run
 
 
 def _find_links(classes: DataFrame, kind: type, cosine: float, dimensions: int, scratch: Scratch) -> DataFrame:
-    """What ``_join_blocks`` finds among different vectors of one length."""
+    """What ``_join_square`` finds among different vectors of one length."""
     sample = np.array([r.vector for r in bounded_sample(classes.select("vector", "h"), 20000, "h").collect()], float)
     axes = principal_axes(_unit(sample), dimensions)
     width = float(np.sqrt(2 - 2 * cosine))
@@ -144,13 +147,15 @@ def _find_links(classes: DataFrame, kind: type, cosine: float, dimensions: int,
         for i in range(min(dimensions, axes.shape[1]))
     )
     pairs = here.join(there, "cell").where((F.col("block") <= F.col("other")) & (gap <= width**2 + 1e-9))
-    data = blocks.select("block", "nodes", "copies", "data")
+    # Pairs of blocks are dealt into squares, so that a block travels once for a square, not once for a pair.
+    square = [F.shiftright("block", SIDE).alias("row"), F.shiftright("other", SIDE).alias("column")]
+    both = F.array(F.struct("block", "other"), F.struct(F.col("other").alias("block"), F.lit(None).cast("long").alias("other")))
+    others = pairs.select(*square, F.inline(both)).groupBy("row", "column", "block").agg(F.collect_set("other").alias("others"))
     found = scratch.keep(
-        pairs.select("block", "other").distinct()
-        .join(data, "block")
-        .join(data.toDF("other", "other_nodes", "other_copies", "other_data"), "other")
-        .mapInPandas(_join_blocks(axes, kind, cosine), "a long, b long, links long")
-    )
+        others.join(blocks.select("block", "nodes", "copies", "data"), "block")
+        .groupBy("row", "column")
+        .applyInPandas(_join_square(axes, kind, cosine), "a long, b long, links long")
+    )
     scratch.drop(blocks)
     return found
 
