@@ -1,6 +1,7 @@
 """Operators that compare or weigh documents and vectors with each other."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -83,10 +84,19 @@ def test_targets_stop_at_a_multiple_of_the_source():
 
 
 def test_flow_serves_overlapping_sources():
-    """The words shared by both sources go where the others are missing."""
-    given = mixing.min_cost_flow({("a",): 10, ("a", "b"): 20, ("b",): 5}, {"a": 12, "b": 18}, 2)
-    assert given == {("a",): 10, ("a", "b"): 15, ("b",): 5} or sum(given.values()) == 30
-    assert max(given[m] / n for m, n in {("a",): 10, ("a", "b"): 20, ("b",): 5}.items()) <= 1
+    """Every document is taken once before any is taken twice, and both sources get their words."""
+    supply = {("a",): 10, ("a", "b"): 20, ("b",): 5}
+    for quotas, again in (({"a": 12, "b": 18}, 0), ({"a": 18, "b": 20}, 3), ({"a": 29, "b": 6}, 0)):
+        given = mixing.min_cost_flow(supply, quotas, 2)
+        assert sum(given.values()) == sum(quotas.values()) and sum(max(0, given[m] - n) for m, n in supply.items()) == again
+        assert given["a",] <= quotas["a"] and given["b",] <= quotas["b"]
+
+
+def test_very_many_sources_without_common_documents_are_settled_at_once():
+    supply, start = {(f"s{i}",): i for i in range(1, 10001)} | {("x", "y"): 4}, time.monotonic()
+    given = mixing.min_cost_flow(supply, {f"s{i}": 1.5 * i if i % 2 else 3 * i for i in range(1, 10001)} | {"x": 3, "y": 2}, 2)
+    assert all(given[f"s{i}",] == (round(1.5 * i) if i % 2 else 2 * i) for i in range(1, 10001)) and given["x", "y"] == 5
+    assert time.monotonic() - start < 10
 
 
 def test_mix_comes_near_its_targets(spark, monkeypatch):

@@ -46,8 +46,13 @@ def min_cost_flow(supply: dict[tuple, int], quotas: dict, passes: int) -> dict[t
     """Words that each membership gives, by successive cheapest paths.
 
     ``supply`` has the words of each membership (a tuple of sources). Its n-th
-    pass costs n*n; of paths that cost the same, the first found is taken.
+    pass costs n*n; of paths that cost the same, the first found is taken. A
+    source that shares no documents with others gets its words without a search.
     """
+    shared = {s for m in supply if len(m) > 1 for s in m}
+    alone = {m: min(passes * n, round(quotas.get(m[0], 0))) for m, n in supply.items() if len(m) == 1 and m[0] not in shared}
+    supply = {m: n for m, n in supply.items() if m not in alone}
+    quotas = {s: q for s, q in quotas.items() if s in shared}
     graph: dict = {}
 
     def arc(a, b, room: int, cost: int) -> None:
@@ -80,8 +85,9 @@ def min_cost_flow(supply: dict[tuple, int], quotas: dict, passes: int) -> dict[t
                     heappush(queue, (through, next(tie), e[0]))
         if "to" not in cost:
             break
+        farthest = max(cost.values())
         for a in graph:
-            potential[a] += cost.get(a, max(cost.values()))
+            potential[a] += cost.get(a, farthest)
         path, at = [], "to"
         while at != "from":
             path.append(came[at])
@@ -90,7 +96,7 @@ def min_cost_flow(supply: dict[tuple, int], quotas: dict, passes: int) -> dict[t
         for e in path:
             e[1] -= room
             e[3][1] += room
-    return {m: sum(e[3][1] for e in arcs) for m, arcs in first.items()}
+    return alone | {m: sum(e[3][1] for e in arcs) for m, arcs in first.items()}
 
 
 def fill(units: list[tuple[int, int]], room: int) -> list[int]:
