@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tests.conftest import rows
 from tributary.operators.groups import connected_groups
 from tributary.plans import audience
 from tributary.plans import queries as Q
@@ -97,3 +98,11 @@ def test_content_heard_by_the_same_users(spark, folder, plays):
         got = {(r.content_a, r.content_b): (r.shared_listeners, r.similarity) for r in df.collect()}
         assert got.items() <= due.items() and len(got) >= 0.9 * len(due)
     assert len(_pairs(heard)) > 100
+
+
+def test_listeners_hashed_in_several_tasks_give_the_same_pairs(spark, monkeypatch):
+    # Plays made up for the test.
+    plays = spark.createDataFrame([(c, u) for c in range(4) for u in range(c, 30)], "content_id int, user_id long")
+    whole = rows(audience.content_heard_together(plays))
+    monkeypatch.setattr(audience, "TOGETHER", 7)
+    assert rows(audience.content_heard_together(plays)) == whole and len(whole) == 6

@@ -20,6 +20,10 @@ LISTENER_REGISTERS = 16
 FOLLOWED_ITEMS = 2000
 #: Pairs of hashes that may show two items to be alike. At a similarity of 0.2, 98% of pairs share one.
 BANDS = 96
+#: Listeners of one item that are hashed in one task.
+TOGETHER = 100_000
+#: Minimum hashes kept in one row.
+HASHES = 16
 
 
 def listener_summaries(plays: DataFrame) -> DataFrame:
@@ -115,13 +119,21 @@ def content_heard_together(plays: DataFrame, similarity: float = 0.2, min_listen
     Candidates are items that agree in a pair of minimum hashes over their
     listeners; a pair at the wanted similarity is missed in 2% of cases, one
     above it less often. So users who hear everything make no pairs by
-    themselves. Candidates are then counted user by user."""
+    themselves. Candidates are then counted user by user.
+
+    An item's listeners meet in one task, or in several if they are many, before
+    they are hashed, so only one row of minima for each of these is kept."""
     heard = plays.select("content_id", "user_id").distinct()
     sizes = heard.groupBy("content_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_listeners)
-    some = heard.join(sizes, "content_id")
-    hashes = F.transform(F.sequence(F.lit(0), F.lit(2 * BANDS - 1)), lambda i: F.xxhash64("user_id", i))
-    least = some.select("content_id", "n", F.posexplode(hashes).alias("i", "h")).groupBy("content_id", "n", "i").agg(F.min("h").alias("h"))
-    bands = least.groupBy("content_id", "n", F.floor(F.col("i") / 2).alias("band")).agg(F.sum(F.xxhash64("i", "h").cast("decimal(38,0)")).alias("key"))
+    part = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("n") / TOGETHER))
+    some = heard.join(sizes, "content_id").withColumn("part", part).repartition("content_id", "part")
+    some = some.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(2 * BANDS // HASHES - 1))))
+    names = [f"h{i}" for i in range(HASHES)]
+    hashes = [F.min(F.xxhash64("user_id", F.col("group") * HASHES + i)).alias(h) for i, h in enumerate(names)]
+    least = some.groupBy("content_id", "n", "part", "group").agg(*hashes)
+    least = least.groupBy("content_id", "n", "group").agg(*[F.min(h).alias(h) for h in names])
+    keys = F.array(*[F.xxhash64("group", *pair) for pair in zip(names[::2], names[1::2])])
+    bands = least.select("content_id", "n", F.posexplode(keys).alias("band", "key"))
     other = bands.select(F.col("content_id").alias("other"), F.col("n").alias("other_n"), "band", "key")
     smaller = (F.col("n") < F.col("other_n")) | ((F.col("n") == F.col("other_n")) & (F.col("content_id") < F.col("other")))
     fits = F.col("n") >= similarity * F.col("other_n")  # else even a subset isn't similar enough
