@@ -90,3 +90,10 @@ def test_a_user_keeps_the_state_that_took_effect_last(spark):
     schema = ", ".join(f"{f.name} {f.dtype}" for f in USERS.fields) + ", snapshot_date date"
     states = [(3, "z", "FR", "family", older, newer, APRIL), (3, "a", "FR", "free", older, None, APRIL)]
     assert [r.plan_tier for r in dedup_latest(spark.createDataFrame(states, schema), USERS).collect()] == ["family"]
+
+
+def test_clean_rows_are_cast_once(spark):
+    """The rules look at the typed values instead of casting the text again."""
+    raw = spark.createDataFrame([], ", ".join(f"{n} string" for n in PLAYS.names) + ", snapshot_date date")
+    plan = split_valid(raw, PLAYS)[0]._jdf.queryExecution().analyzed().toString()
+    assert plan.count(" as timestamp)") == 3
