@@ -19,6 +19,7 @@ Texts are held in blocks, whose tokens are numbers of the block's own list of
 words. A block never sends its tokens: it says what it knows of each distinct
 word or pair, sorted into parts by a hash, and is told the sums over all blocks
 in the same order. So a shuffle names a pair once a block and no document.
+Blocks are stored in buckets, to which what they are told is brought.
 
 Words outside the training vocabulary are one event, so that the probabilities
 of the known words and of this event sum to one in every context.
@@ -419,12 +420,12 @@ def score_texts(
     rows = docs.select(F.col(key), F.coalesce(learn, F.lit(False)), F.coalesce(text, F.lit("")).cast("binary"))
     key_type = rows.schema[0].dataType.simpleString()
     in_block = f"block long, keys array<{key_type}>, taught binary, sizes binary, names binary, tokens binary"
-    texts = keep(rows.toDF("key", "taught", "text").mapInArrow(_to_blocks, in_block))
+    texts = keep(rows.toDF("key", "taught", "text").mapInArrow(_to_blocks, in_block), by="block")
     parts = 1 + (texts.agg(F.sum(F.octet_length("tokens").cast("long"))).first()[0] or 0) // 4 // _PART
 
     told = keep(_add_up(_each(texts, _say_pairs(parts), _schema("n")), ["n"], once=True))
     lists = "counts binary, n binary, opened binary, served binary, customers binary, before binary, word binary"
-    blocks = keep(_answered(texts, told, _count_pairs(parts), f"{in_block}, {lists}, one long, two long"))
+    blocks = keep(_answered(texts, told, _count_pairs(parts), f"{in_block}, {lists}, one long, two long"), by="block")
     scratch.drop(texts, told)
 
     def say_words(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -433,7 +434,7 @@ def score_texts(
     no_block = F.lit(None).cast("long")
     said = _each(blocks.select("block", "names", "n", "opened", "served"), say_words, _schema("n", "opened", "served"))
     settled = keep(_add_up(said.withColumn("block", no_block), ["n", "opened", "served"], listed=True))
-    seated = keep(_each(blocks.where(F.octet_length("word") > 0).select("block", "names", "before", "word", "customers"), _first_tables, _SEATED))
+    seated = keep(_each(blocks.where(F.octet_length("word") > 0).select("block", "names", "before", "word", "customers"), _first_tables, _SEATED), by="block")
 
     def count_up(seat_shared) -> DataFrame:
         said = _each(seated, _say_tables(parts), _schema("opened", "served"))
@@ -451,7 +452,7 @@ def score_texts(
     models, remembered = [], []
     for turn in range(samples + 1):
         last = [seated, *([] if totals in remembered else [totals])]
-        seated = keep(_answered(seated, totals, _sample(model, sweeps, parts, turn), _SEATED))
+        seated = keep(_answered(seated, totals, _sample(model, sweeps, parts, turn), _SEATED), by="block")
         totals = count_up(_seat_shared(model, sweeps, turn))
         scratch.drop(*last)
         model = replace(model, customers=_figures(totals, "served").total, tables=_figures(totals, "shared").total)
@@ -469,6 +470,7 @@ def score_texts(
         sample = _each(table.where("block is null"), _say_sample(model.shared_discount), _schema(*columns[-2:]))
         said = said.unionByName(sample, allowMissingColumns=True)
     of_words = keep(_add_up(said, columns))
+    scratch.drop(settled, *remembered)
 
     def say_totals(block: pa.RecordBatch) -> pa.RecordBatch:
         names, before, word, total = (_flat(block, c) for c in ("names", "before", "word", "total"))
@@ -476,7 +478,7 @@ def score_texts(
 
     sampled = _each(seated, say_totals, _schema("tables")).withColumn("block", no_block)
     of_pairs = keep(_add_up(_each(blocks.select("block", "sizes", "taught", "names", "tokens", "counts"), _ask_for_tables(parts), _schema("tables")).union(sampled), ["tables"]))
-    scratch.drop(settled, seated, *remembered)
+    scratch.drop(seated)
     return _answered(
         blocks.select("block", "keys", "sizes", "taught", "names", "tokens", "counts"), of_words.unionByName(of_pairs, allowMissingColumns=True),
         _score(models, n_train, n_words, key, parts),
