@@ -182,7 +182,8 @@ def _name_pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _order(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which names are said, part after part, and the size of each part."""
-    part = ((names.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)).astype(np.int32)
+    # numpy sorts 16-bit numbers several times faster than longer ones.
+    part = ((names.view(np.uint64) >> np.uint64(20)) % np.uint64(parts)).astype(np.uint16 if parts <= 1 << 16 else np.int32)
     return np.argsort(part, kind="stable"), np.bincount(part, minlength=parts)
 
 
